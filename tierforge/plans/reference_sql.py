@@ -257,3 +257,124 @@ SELECT id, {_b("s = 'clean'")} AS has_clean_title, {_b("s = 'lien'")} AS has_lie
 FEATURES_INTERACTIONS_SQL = f"""WITH {_FEATURES_CTE}
 SELECT id, lux * age AS luxury_age_interaction, lux * mpy AS luxury_mileage_interaction,
   cn * age AS condition_age_interaction FROM g"""
+
+SCORED_CTE = f"""p AS (SELECT DISTINCT ON (run_id, model, listing_id) * FROM tier_predictions),
+j AS (SELECT p.*, l.price, ({TIER_CASE})::INT AS label,
+  CASE WHEN cum_probs IS NULL THEN NULL
+    ELSE [1 - cum_probs[1], cum_probs[1] - cum_probs[2], cum_probs[2] - cum_probs[3], cum_probs[3]] END AS raw
+  FROM p JOIN listings l ON l.id = p.listing_id),
+k AS (SELECT *, list_transform(raw, lambda x: greatest(x, 0)) AS clipped FROM j),
+sc AS (SELECT *, CASE WHEN cum_probs IS NULL THEN probabilities
+    WHEN list_sum(clipped) = 0 THEN [0.25, 0.25, 0.25, 0.25]
+    ELSE list_transform(clipped, lambda x: x / list_sum(clipped)) END AS probs FROM k),
+scored AS (SELECT *, (list_position(probs, list_max(probs)) - 1)::INT AS prediction FROM sc
+  WHERE probs IS NOT NULL AND label IS NOT NULL)"""
+
+CONFUSION_MATRIX_SQL = f"""WITH {SCORED_CTE},
+g AS (SELECT DISTINCT model, split FROM scored),
+cells AS (SELECT model, split, l.label::INT AS label, q.prediction::INT AS prediction
+  FROM g, range(4) l(label), range(4) q(prediction)),
+c AS (SELECT model, split, label, prediction, count(*) AS n FROM scored GROUP BY ALL),
+r AS (SELECT model, split, label, count(*) AS rows FROM scored GROUP BY ALL)
+SELECT cells.model, cells.split, cells.label, cells.prediction, coalesce(c.n, 0)::BIGINT AS count,
+  CASE WHEN coalesce(r.rows, 0) = 0 THEN 0.0 ELSE round_even(coalesce(c.n, 0) / r.rows, 4) END AS row_share
+FROM cells LEFT JOIN c USING (model, split, label, prediction) LEFT JOIN r USING (model, split, label)"""
+
+_PER_CLASS_CTE = f"""{SCORED_CTE},
+g AS (SELECT DISTINCT model, split FROM scored),
+cls AS (SELECT model, split, l.label::INT AS label FROM g, range(4) l(label)),
+pc AS (SELECT cls.model, cls.split, cls.label,
+  (SELECT count(*) FROM scored s WHERE s.model = cls.model AND s.split = cls.split AND s.label = cls.label) AS support,
+  (SELECT count(*) FROM scored s WHERE s.model = cls.model AND s.split = cls.split AND s.prediction = cls.label) AS predicted,
+  (SELECT count(*) FROM scored s WHERE s.model = cls.model AND s.split = cls.split AND s.label = cls.label
+     AND s.prediction = cls.label) AS tp FROM cls),
+m AS (SELECT *, CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+  CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall FROM pc),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m)"""
+
+PER_CLASS_METRICS_SQL = f"""WITH {_PER_CLASS_CTE}
+SELECT model, split, label, precision, recall, f1, support::BIGINT AS support FROM f"""
+
+CLASSIFICATION_SUMMARY_SQL = f"""WITH {_PER_CLASS_CTE},
+s AS (SELECT model, split, sum(support)::BIGINT AS n, sum(tp) / sum(support) AS accuracy,
+  avg(precision) FILTER (WHERE support + predicted > 0) AS macro_precision,
+  avg(recall) FILTER (WHERE support + predicted > 0) AS macro_recall,
+  avg(f1) FILTER (WHERE support + predicted > 0) AS macro_f1,
+  sum(support * precision) / sum(support) AS weighted_precision,
+  sum(support * recall) / sum(support) AS weighted_recall,
+  sum(support * f1) / sum(support) AS weighted_f1 FROM f GROUP BY model, split)
+SELECT *, max(accuracy) FILTER (WHERE split = 'train') OVER (PARTITION BY model) - accuracy AS train_gap FROM s"""
+
+WEIGHTED_KAPPA_SQL = f"""WITH {SCORED_CTE},
+n AS (SELECT model, split, count(*) AS n FROM scored GROUP BY ALL),
+r AS (SELECT model, split, label AS i, count(*) AS ri FROM scored GROUP BY ALL),
+c AS (SELECT model, split, prediction AS j, count(*) AS cj FROM scored GROUP BY ALL),
+e AS (SELECT r.model, r.split, sum(abs(i - j) * ri * cj / n.n) AS el, sum((i - j) * (i - j) * ri * cj / n.n) AS eq
+  FROM r JOIN c USING (model, split) JOIN n USING (model, split) GROUP BY ALL),
+o AS (SELECT model, split, sum(abs(label - prediction)) AS ol, sum((label - prediction) * (label - prediction)) AS oq
+  FROM scored GROUP BY ALL)
+SELECT model, split, CASE WHEN el = 0 THEN NULL ELSE 1 - ol / el END AS linear_kappa,
+  CASE WHEN eq = 0 THEN NULL ELSE 1 - oq / eq END AS quadratic_kappa FROM e JOIN o USING (model, split)"""
+
+ORDINAL_DISTANCE_SQL = f"""WITH {SCORED_CTE}
+SELECT model, split, count(*)::BIGINT AS n, avg((abs(label - prediction) <= 1)::INT) AS adjacent_accuracy,
+  avg(abs(label - prediction)) AS tier_mae FROM scored GROUP BY ALL"""
+
+MONOTONICITY_RATE_SQL = """WITH p AS (SELECT DISTINCT ON (run_id, model, listing_id) * FROM tier_predictions
+  WHERE cum_probs IS NOT NULL),
+v AS (SELECT model, (1 - cum_probs[1] < 0 OR cum_probs[1] - cum_probs[2] < 0 OR cum_probs[2] - cum_probs[3] < 0
+  OR cum_probs[3] < 0) AS bad FROM p)
+SELECT model, count(*)::BIGINT AS rows, count(*) FILTER (WHERE bad)::BIGINT AS violations,
+  count(*) FILTER (WHERE bad) / count(*) AS rate FROM v GROUP BY model"""
+
+ORDINAL_PROBABILITIES_SQL = f"""WITH {SCORED_CTE}
+SELECT run_id, model, listing_id, split, probs AS probabilities, prediction,
+  list_min(raw) < 0 AS violation FROM scored WHERE cum_probs IS NOT NULL"""
+
+AUC_OVR_SQL = f"""WITH {SCORED_CTE},
+e AS (SELECT model, split, label, unnest(range(4)) AS cls, unnest(probs) AS score FROM scored),
+pairs AS (SELECT p.model, p.split, p.cls,
+  sum(CASE WHEN p.score > q.score THEN 1.0 WHEN p.score = q.score THEN 0.5 ELSE 0 END) AS u
+  FROM e p JOIN e q ON p.model = q.model AND p.split = q.split AND p.cls = q.cls
+  WHERE p.label = p.cls AND q.label <> q.cls GROUP BY ALL),
+pn AS (SELECT model, split, cls, count(*) FILTER (WHERE label = cls) AS P,
+  count(*) FILTER (WHERE label <> cls) AS N FROM e GROUP BY ALL),
+a AS (SELECT pn.model, pn.split, pn.cls, P, coalesce(u, 0) / (P * N) AS auc FROM pn
+  LEFT JOIN pairs USING (model, split, cls) WHERE P > 0 AND N > 0)
+SELECT g.model, g.split, avg(auc) AS macro_auc, sum(auc * P) / sum(P) AS weighted_auc
+FROM (SELECT DISTINCT model, split FROM scored) g LEFT JOIN a USING (model, split) GROUP BY ALL"""
+
+AVERAGE_PRECISION_SQL = f"""WITH {SCORED_CTE},
+e AS (SELECT model, split, label, unnest(range(4)) AS cls, unnest(probs) AS score FROM scored),
+t AS (SELECT model, split, cls, score, count(*) FILTER (WHERE label = cls) AS pos,
+  count(*) FILTER (WHERE label <> cls) AS neg FROM e GROUP BY ALL),
+c AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER (PARTITION BY model, split, cls) AS P
+  FROM t WINDOW w AS (PARTITION BY model, split, cls ORDER BY score DESC ROWS UNBOUNDED PRECEDING)),
+a AS (SELECT model, split, cls, max(P) AS P, sum(pos * tp / (tp + fp)) / max(P) AS ap FROM c
+  GROUP BY ALL HAVING max(P) > 0)
+SELECT g.model, g.split, avg(ap) AS macro_ap, sum(ap * P) / sum(P) AS weighted_ap
+FROM (SELECT DISTINCT model, split FROM scored) g LEFT JOIN a USING (model, split) GROUP BY ALL"""
+
+_BASELINE_CTE = f"""ids AS (SELECT DISTINCT listing_id, split FROM tier_predictions),
+lab AS (SELECT ids.*, ({TIER_CASE})::INT AS label FROM ids JOIN listings l ON l.id = ids.listing_id),
+maj AS (SELECT label AS majority FROM lab WHERE split = 'train' GROUP BY label ORDER BY count(*) DESC, label LIMIT 1),
+t AS (SELECT label, majority AS prediction FROM lab, maj WHERE split = 'test'),
+cnt AS (SELECT count(*) AS n FROM t),
+pcl AS (SELECT l.label::INT AS label,
+  (SELECT count(*) FROM t WHERE t.label = l.label) AS support,
+  (SELECT count(*) FROM t WHERE t.prediction = l.label) AS predicted,
+  (SELECT count(*) FROM t WHERE t.label = l.label AND t.prediction = l.label) AS tp FROM range(4) l(label)),
+pm AS (SELECT *, CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS pr,
+  CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS rc FROM pcl),
+pf AS (SELECT *, CASE WHEN pr + rc = 0 THEN 0.0 ELSE 2 * pr * rc / (pr + rc) END AS f1 FROM pm),
+eq AS (SELECT sum((r.label - c.label) * (r.label - c.label) * r.support * c.predicted / (SELECT n FROM cnt)) AS e
+  FROM pcl r, pcl c),
+oq AS (SELECT sum((label - prediction) * (label - prediction)) AS o FROM t),
+base AS (SELECT (SELECT majority FROM maj)::INT AS majority, (SELECT n FROM cnt)::BIGINT AS n,
+  (SELECT sum(tp) FROM pcl) / (SELECT n FROM cnt) AS accuracy,
+  (SELECT avg(f1) FILTER (WHERE support + predicted > 0) FROM pf) AS macro_f1,
+  CASE WHEN (SELECT e FROM eq) = 0 THEN NULL ELSE 1 - (SELECT o FROM oq) / (SELECT e FROM eq) END AS quadratic_kappa,
+  (SELECT avg((abs(label - prediction) <= 1)::INT) FROM t) AS adjacent_accuracy,
+  (SELECT avg(abs(label - prediction)) FROM t) AS tier_mae)"""
+
+MAJORITY_BASELINE_SQL = f"""WITH {_BASELINE_CTE} SELECT * FROM base"""
