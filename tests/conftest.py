@@ -22,10 +22,9 @@ def data_root() -> str:
 def spark():
     from tierforge.session import build_session
     s = build_session("local[4]", "tierforge-tests", shuffle_partitions=4,
-                      extra={"spark.driver.memory": "6g"})
+                      extra={"spark.driver.memory": "6g",
+                             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="tierforge-test-")})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tierforge-test-"))
     yield s
 
 

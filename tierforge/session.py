@@ -38,18 +38,23 @@ def work_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``; when unset in local mode a private
     temporary folder is created and registered for this session.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = _LOCAL_ROOTS.get(id(sc))
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder on a cluster")
         path = tempfile.mkdtemp(prefix="tierforge-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        _LOCAL_ROOTS[id(sc)] = path
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+# Private work folders created for local sessions that name no checkpoint folder.
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh, unique folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"
