@@ -1,0 +1,87 @@
+"""Fitted tree ensembles as flat node arrays, evaluated in Arrow batches.
+
+MLlib's fitted trees print their structure with ``toDebugString`` (public
+API; thresholds and leaf values print with full double precision).  Parsing
+that text once gives each tree as flat arrays (feature, threshold, left,
+right, value), small enough to ship inside a model parameter.  Scoring runs
+in a pandas UDF: every tree is walked for a whole batch of rows at once with
+numpy, one vector step per tree level.  Because each tree's output is
+available separately, an ensemble can be cut at any round (early stopping)
+and per-round validation losses come from one pass.
+"""
+
+from __future__ import annotations
+
+import re
+
+import numpy as np
+
+_IF = re.compile(r"If \(feature (\d+) <= (\S+)\)")
+_PREDICT = re.compile(r"Predict: (\S+)")
+
+
+def parse_tree(text: str) -> dict:
+    """Flat arrays of one tree: a leaf has feature -1 and carries ``value``."""
+    lines = [ln.strip() for ln in text.strip().splitlines()[1:] if ln.strip()]
+    feat, thr, left, right, val = [], [], [], [], []
+    pos = 0
+
+    def node() -> int:
+        nonlocal pos
+        idx = len(feat)
+        feat.append(-1), thr.append(0.0), left.append(-1), right.append(-1), val.append(0.0)
+        line = lines[pos]
+        pos += 1
+        m = _PREDICT.match(line)
+        if m:
+            val[idx] = float(m.group(1))
+            return idx
+        m = _IF.match(line)
+        if not m:
+            raise ValueError(f"unsupported split in tree text: {line!r}")
+        feat[idx], thr[idx] = int(m.group(1)), float(m.group(2))
+        left[idx] = node()
+        if not lines[pos].startswith("Else"):
+            raise ValueError(f"malformed tree text near: {lines[pos]!r}")
+        pos += 1
+        right[idx] = node()
+        return idx
+
+    node()
+    return {"f": feat, "t": thr, "l": left, "r": right, "v": val}
+
+
+def ensemble_trees(model) -> tuple[list[dict], list[float]]:
+    """Parsed trees and their weights from a fitted MLlib GBT model."""
+    return [parse_tree(t.toDebugString) for t in model.trees], [float(w) for w in model.treeWeights]
+
+
+def tree_outputs(x: np.ndarray, trees: list[dict]) -> np.ndarray:
+    """Output of every tree for every row: shape (rows, trees)."""
+    n = x.shape[0]
+    out = np.empty((n, len(trees)))
+    rows = np.arange(n)
+    for j, t in enumerate(trees):
+        f = np.asarray(t["f"])
+        th = np.asarray(t["t"])
+        lft = np.asarray(t["l"])
+        rgt = np.asarray(t["r"])
+        idx = np.zeros(n, dtype=np.int64)
+        while True:
+            fi = f[idx]
+            inner = fi >= 0
+            if not inner.any():
+                break
+            xv = x[rows, np.where(inner, fi, 0)]
+            step = np.where(xv <= th[idx], lft[idx], rgt[idx])
+            idx = np.where(inner, step, idx)
+        out[:, j] = np.asarray(t["v"])[idx]
+    return out
+
+
+def margins(x: np.ndarray, trees: list[dict], weights: list[float], rounds: int | None = None) -> np.ndarray:
+    """Weighted sum of the first ``rounds`` trees for every row."""
+    k = len(trees) if rounds is None else rounds
+    if k == 0:
+        return np.zeros(x.shape[0])
+    return tree_outputs(x, trees[:k]) @ np.asarray(weights[:k])
