@@ -156,6 +156,13 @@ def confusion_long(counts: DataFrame, keys: Sequence[str], k: int = K_DEFAULT) -
                      F.when(rsum == 0, 0.0).otherwise(F.bround(F.col("count") / rsum, 4)).alias("row_share"))
 
 
+def tier_name_col(label: str, tiers=("Budget", "Mid-Range", "Premium", "Luxury")):
+    expr = None
+    for i, t in enumerate(tiers):
+        expr = F.when(F.col(label) == i, t) if expr is None else expr.when(F.col(label) == i, t)
+    return expr
+
+
 def per_class(counts: DataFrame, keys: Sequence[str], k: int = K_DEFAULT) -> DataFrame:
     st = class_stats(F.col("cm"), k)
     items = F.array(*[F.struct(F.lit(c).alias("label"), st[c]["precision"].alias("precision"),
