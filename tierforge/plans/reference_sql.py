@@ -327,9 +327,15 @@ v AS (SELECT model, (1 - cum_probs[1] < 0 OR cum_probs[1] - cum_probs[2] < 0 OR
 SELECT model, count(*)::BIGINT AS rows, count(*) FILTER (WHERE bad)::BIGINT AS violations,
   count(*) FILTER (WHERE bad) / count(*) AS rate FROM v GROUP BY model"""
 
-ORDINAL_PROBABILITIES_SQL = f"""WITH {SCORED_CTE}
-SELECT run_id, model, listing_id, split, probs AS probabilities, prediction,
-  list_min(raw) < 0 AS violation FROM scored WHERE cum_probs IS NOT NULL"""
+ORDINAL_PROBABILITIES_SQL = """WITH p AS (SELECT DISTINCT ON (run_id, model, listing_id) * FROM tier_predictions
+  WHERE cum_probs IS NOT NULL),
+r AS (SELECT *, [1 - cum_probs[1], cum_probs[1] - cum_probs[2], cum_probs[2] - cum_probs[3], cum_probs[3]] AS raw
+  FROM p),
+k AS (SELECT *, list_transform(raw, lambda x: greatest(x, 0)) AS clipped FROM r),
+c AS (SELECT *, CASE WHEN list_sum(clipped) = 0 THEN [0.25, 0.25, 0.25, 0.25]
+  ELSE list_transform(clipped, lambda x: x / list_sum(clipped)) END AS probs FROM k)
+SELECT run_id, model, listing_id, split, probs AS probabilities,
+  (list_position(probs, list_max(probs)) - 1)::INT AS prediction, list_min(raw) < 0 AS violation FROM c"""
 
 AUC_OVR_SQL = f"""WITH {SCORED_CTE},
 e AS (SELECT model, split, label, unnest(range(4)) AS cls, unnest(probs) AS score FROM scored),
