@@ -7,9 +7,11 @@ fitted state lives in ``TierPreprocessorModel``, a ``pyspark.ml`` Model whose
 transform is one projection plus a ``VectorAssembler``; it saves and loads
 inside a ``PipelineModel``.
 
-Exact medians and quartiles keep every distinct value of a feature in the
-aggregation buffer; ``approx=True`` swaps in ``percentile_approx`` for inputs
-with very many distinct values.
+Exact medians and quartiles come from ``exact_quantiles``, which narrows a
+value bracket per wanted rank with bucketed counts, so no task ever holds a
+continuous feature's distinct values; ``approx=True`` swaps in
+``percentile_approx`` (one pass, bounded rank error) where exactness is not
+needed.
 """
 
 from __future__ import annotations
@@ -25,14 +27,15 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _median(c: str, approx: bool):
-    return F.percentile_approx(c, 0.5, 100000) if approx else F.median(c)
+from tierforge.operators.quantiles import exact_quantiles
 
 
 def fit_medians(df: DataFrame, features: Sequence[str], approx: bool = False) -> dict[str, float | None]:
-    row = df.agg(*[_median(c, approx).alias(c) for c in features]).first()
-    return {c: (None if row[c] is None else float(row[c])) for c in features}
+    if approx:
+        row = df.agg(*[F.percentile_approx(c, 0.5, 100000).alias(c) for c in features]).first()
+        return {c: (None if row[c] is None else float(row[c])) for c in features}
+    q = exact_quantiles(df, features, [0.5])
+    return {c: (None if q[c] is None else q[c][0]) for c in features}
 
 
 def filled(df: DataFrame, medians: dict[str, float | None], keep: Sequence[str] = ()) -> DataFrame:
@@ -79,11 +82,10 @@ def select_top(scores: dict[str, float | None], order: Sequence[str], k: int) ->
 def fit_quartiles(df: DataFrame, features: Sequence[str], approx: bool = False) -> dict[str, tuple]:
     qs = [0.25, 0.5, 0.75]
     if approx:
-        aggs = [F.percentile_approx(c, qs, 100000).alias(c) for c in features]
-    else:
-        aggs = [F.percentile(c, F.array(*[F.lit(q) for q in qs])).alias(c) for c in features]
-    row = df.agg(*aggs).first()
-    return {c: tuple(float(x) for x in row[c]) for c in features}
+        row = df.agg(*[F.percentile_approx(c, qs, 100000).alias(c) for c in features]).first()
+        return {c: tuple(float(x) for x in row[c]) for c in features}
+    q = exact_quantiles(df, features, qs)
+    return {c: tuple(q[c]) for c in features}
 
 
 @dataclass

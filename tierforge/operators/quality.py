@@ -404,7 +404,9 @@ def target_leak_screen(gold: DataFrame, features: list[str], label: str = "label
                        threshold: float = 0.95) -> DataFrame:
     """Pearson r of each median-filled feature with the label; flag near-perfect or price names."""
     spark = gold.sparkSession
-    meds = gold.agg(*[F.median(c).alias(c) for c in features]).first()
+    from tierforge.operators.quantiles import exact_quantiles
+    q = exact_quantiles(gold, features, [0.5])
+    meds = {c: (None if q[c] is None else q[c][0]) for c in features}
     filled = gold.select(F.col(label).cast("double").alias("_y"),
                          *[F.coalesce(F.col(c), F.lit(meds[c])).alias(c) if meds[c] is not None
                            else F.col(c) for c in features])
