@@ -375,6 +375,35 @@ def majority_label(train_labels: DataFrame, label: str = "label") -> DataFrame:
             .where(F.col("rn") == 1).select(F.col(label).cast("int").alias("majority")))
 
 
+def group_medians(df: DataFrame, keys: Sequence[str], values: dict[str, Column]) -> DataFrame:
+    """keys + the exact median of each named value expression per group.
+
+    Groups are few (models, splits): each (group, value) becomes its own
+    column and ``exact_quantiles`` finds all medians together, so no task
+    holds a group's distinct values.
+    """
+    from tierforge.operators.quantiles import exact_quantiles
+    key_cols = list(keys)
+    groups = [tuple(r) for r in df.select(*key_cols).distinct().collect()]  # one row per group
+    if not groups:
+        return df.sparkSession.createDataFrame([], df.select(*key_cols).schema).select(
+            *key_cols, *[F.lit(None).cast("double").alias(n) for n in values])
+    wide = []
+    for gi, g in enumerate(groups):
+        match = F.lit(True)
+        for k, v in zip(key_cols, g):
+            match = match & F.col(k).eqNullSafe(F.lit(v))
+        wide += [F.when(match, expr).alias(f"_g{gi}_{vi}") for vi, expr in enumerate(values.values())]
+    names = [f"_g{gi}_{vi}" for gi in range(len(groups)) for vi in range(len(values))]
+    q = exact_quantiles(df.select(*wide), names, [0.5])
+    rows = [(*g, *[None if q[f"_g{gi}_{vi}"] is None else q[f"_g{gi}_{vi}"][0] for vi in range(len(values))])
+            for gi, g in enumerate(groups)]
+    schema = df.select(*key_cols).schema
+    for n in values:
+        schema = schema.add(n, "double")
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
 def boundary_analysis(pred: DataFrame, keys: Sequence[str], edges: Sequence[float],
                       bands: Sequence[float] = (0.05, 0.10, 0.20), price: str = "price") -> DataFrame:
     """Error rates inside and outside relative distance bands around the nearest tier edge."""
@@ -384,11 +413,11 @@ def boundary_analysis(pred: DataFrame, keys: Sequence[str], edges: Sequence[floa
         *keys, (F.col("_n.dist") / F.col("_n.edge")).alias("d"),
         (F.col("label") != F.col("prediction")).alias("wrong"))
     wrong = F.col("wrong")
+    medians = group_medians(d, keys, {"median_d_right": F.when(~wrong, F.col("d")),
+                                      "median_d_wrong": F.when(wrong, F.col("d"))})
     per_model = d.groupBy(*keys).agg(
-        F.median(F.when(~wrong, F.col("d"))).alias("median_d_right"),
-        F.median(F.when(wrong, F.col("d"))).alias("median_d_wrong"),
         F.try_divide(F.count_if(wrong & (F.col("d") <= 0.10)), F.count_if(wrong)).cast("double")
-        .alias("share_errors_within_10"))
+        .alias("share_errors_within_10")).join(medians, list(keys), "left")
     band_rows = d.select(*keys, "d", "wrong", F.explode(F.array(*[F.lit(b) for b in bands])).alias("band"))
     inside = F.col("d") <= F.col("band")
     per_band = band_rows.groupBy(*keys, "band").agg(
