@@ -330,10 +330,10 @@ def bootstrap_ci(counts: DataFrame, keys: Sequence[str], replicates: int = 1000,
     exact in distribution, and B x K*K numbers instead of B x n rows.  Draws
     run in Arrow batches across tasks, seeded by (seed, group, replicate).
     """
-    import numpy as np
-    import pandas as pd
     import zlib
 
+    import numpy as np
+
     key_cols = list(keys)
     reps = counts.select(*key_cols, "cm", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b"))
     schema = reps.schema
@@ -352,15 +352,18 @@ def bootstrap_ci(counts: DataFrame, keys: Sequence[str], replicates: int = 1000,
             yield pdf
     drawn = reps.repartition(max(1, min(200, replicates // 50)), *key_cols, "b").mapInPandas(draw, schema)
     cols = summary_columns(F.col("cm"), k)
-    long = drawn.select(*key_cols, F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), cols[m].alias("value")) for m in BOOTSTRAP_METRICS])).alias("x")
+    # Metrics in a plain projection first (shared subexpressions are computed
+    # once there), then stacked into rows.
+    per_rep = drawn.select(*key_cols, *[cols[m].alias(m) for m in BOOTSTRAP_METRICS])
+    long = per_rep.select(*key_cols, F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in BOOTSTRAP_METRICS])).alias("x")
     ).select(*key_cols, "x.*")
     a = (1 - level) / 2
     ci = long.groupBy(*key_cols, "metric").agg(F.percentile("value", F.array(F.lit(a), F.lit(1 - a))).alias("q"))
-    point = counts.select(*key_cols, F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), cols[m].alias("point")) for m in BOOTSTRAP_METRICS])).alias("x")
+    point = counts.select(*key_cols, *[cols[m].alias(m) for m in BOOTSTRAP_METRICS]).select(
+        *key_cols, F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("point"))
+                                       for m in BOOTSTRAP_METRICS])).alias("x")
     ).select(*key_cols, "x.*")
-    _ = pd
     return point.join(ci, key_cols + ["metric"], "left").select(
         *key_cols, "metric", "point", F.col("q")[0].alias("lower"), F.col("q")[1].alias("upper"))
 
