@@ -371,10 +371,20 @@ def _platt(df: DataFrame, margin: str, target: str) -> tuple[float, float]:
     return -float(lr.coefficients[0]), -float(lr.intercept)
 
 
+# Linear SVM settings: C, iteration cap, calibration folds, stopping tolerance.
+SVM_SETTINGS = {"c": 1.0, "max_iter": 5000, "folds": 3, "tol": 1e-4}
+
+
 def fit_calibrated_svm(train: DataFrame, k: int = 4, label: str = "label", weight: str | None = "weight",
-                       c: float = 1.0, max_iter: int = 5000, folds: int = 3, seed: int = 42,
-                       fold_col: str = "_cal_fold") -> CalibratedSVMModel:
-    """One-vs-rest linear SVMs with sigmoid calibration on ``folds`` held-out folds."""
+                       c: float = SVM_SETTINGS["c"], max_iter: int = SVM_SETTINGS["max_iter"],
+                       folds: int = SVM_SETTINGS["folds"], seed: int = 42, fold_col: str = "_cal_fold",
+                       tol: float = SVM_SETTINGS["tol"]) -> CalibratedSVMModel:
+    """One-vs-rest linear SVMs with sigmoid calibration on ``folds`` held-out folds.
+
+    ``tol`` is the usual stopping tolerance of linear SVM solvers (1e-4);
+    at MLlib's default of 1e-6 the non-smooth hinge loss rarely converges,
+    so every fit would run all ``max_iter`` iterations, each a Spark job.
+    """
     from tierforge.operators.sampling import stratified_folds
     assigned = stratified_folds(train, folds, seed, label).withColumnRenamed("fold", fold_col).cache()
     total_w = assigned.agg(F.sum(F.col(weight)) if weight else F.count(F.lit(1))).first()[0]
@@ -387,7 +397,7 @@ def fit_calibrated_svm(train: DataFrame, k: int = 4, label: str = "label", weigh
         held = assigned.where(F.col(fold_col) == f)
         d = fit_rows.select("features", (F.col(label) == j).cast("double").alias("_y"),
                             *([F.col(weight)] if weight else []))
-        svc = LinearSVC(labelCol="_y", regParam=reg, maxIter=max_iter, standardization=False)
+        svc = LinearSVC(labelCol="_y", regParam=reg, maxIter=max_iter, tol=tol, standardization=False)
         if weight:
             svc = svc.setWeightCol(weight)
         m = svc.fit(d)

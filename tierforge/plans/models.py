@@ -65,7 +65,8 @@ def ranked_summary(test_preds: DataFrame) -> DataFrame:
 
 def run_dir(spark: SparkSession, folder: str) -> str:
     key = L.content_key("run", source_key(spark, table_path(folder, "listings")), DEFAULT_SPEC.settings_key(),
-                        ",".join(MD.MODEL_NAMES), repr(MD.BASE_BOOST), repr(MD.TUNED_BOOST), str(SEED))
+                        ",".join(MD.MODEL_NAMES), repr(MD.BASE_BOOST), repr(MD.TUNED_BOOST),
+                        repr(sorted(MD.SVM_SETTINGS.items())), str(SEED))
     return f"{work_root(spark)}/runs/{key}"
 
 
