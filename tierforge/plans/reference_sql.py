@@ -384,3 +384,23 @@ base AS (SELECT (SELECT majority FROM maj)::INT AS majority, (SELECT n FROM cnt)
   (SELECT avg(abs(label - prediction)) FROM t) AS tier_mae)"""
 
 MAJORITY_BASELINE_SQL = f"""WITH {_BASELINE_CTE} SELECT * FROM base"""
+
+
+BOUNDARY_ANALYSIS_SQL = f"""WITH {SCORED_CTE},
+t AS (SELECT model, label, prediction, price,
+  CASE WHEN abs(price - 8000) <= abs(price - 20000) AND abs(price - 8000) <= abs(price - 40000) THEN 8000
+       WHEN abs(price - 20000) <= abs(price - 40000) THEN 20000 ELSE 40000 END AS edge
+  FROM scored WHERE split = 'test'),
+d AS (SELECT model, abs(price - edge) / edge AS d, label <> prediction AS wrong FROM t),
+m AS (SELECT model, median(d) FILTER (WHERE NOT wrong) AS median_d_right,
+  median(d) FILTER (WHERE wrong) AS median_d_wrong,
+  CASE WHEN count(*) FILTER (WHERE wrong) = 0 THEN NULL
+    ELSE (count(*) FILTER (WHERE wrong AND d <= 0.10))::DOUBLE / count(*) FILTER (WHERE wrong) END
+    AS share_errors_within_10
+  FROM d GROUP BY model),
+b AS (SELECT model, band, avg(wrong::DOUBLE) FILTER (WHERE d <= band) AS error_in,
+  avg(wrong::DOUBLE) FILTER (WHERE d > band) AS error_out,
+  count(*) FILTER (WHERE d <= band) AS n_in, count(*) FILTER (WHERE d > band) AS n_out
+  FROM d, (VALUES (0.05), (0.10), (0.20)) v(band) GROUP BY model, band)
+SELECT b.model, b.band::DOUBLE AS band, error_in, error_out, median_d_right, median_d_wrong, share_errors_within_10
+FROM b JOIN m USING (model) WHERE n_in > 0 AND n_out > 0"""
