@@ -404,3 +404,18 @@ b AS (SELECT model, band, avg(wrong::DOUBLE) FILTER (WHERE d <= band) AS error_i
   FROM d, (VALUES (0.05), (0.10), (0.20)) v(band) GROUP BY model, band)
 SELECT b.model, b.band::DOUBLE AS band, error_in, error_out, median_d_right, median_d_wrong, share_errors_within_10
 FROM b JOIN m USING (model) WHERE n_in > 0 AND n_out > 0"""
+
+
+ERROR_PROFILE_SQL = f"""WITH {SCORED_CTE},
+g AS (SELECT model, split, count(*) AS n, count(*) FILTER (WHERE label <> prediction) AS e FROM scored GROUP BY ALL),
+c AS (SELECT model, split, label, prediction, count(*) AS cnt FROM scored WHERE label <> prediction GROUP BY ALL),
+top AS (SELECT model, split, list(struct_pack(label := label::INT, prediction := prediction::INT, "count" := cnt::BIGINT)
+    ORDER BY cnt DESC, label, prediction)[1:5] AS top_confusions FROM c GROUP BY ALL),
+dc AS (SELECT model, split, abs(label - prediction)::BIGINT AS distance, count(*) AS cnt FROM scored
+  WHERE label <> prediction GROUP BY ALL)
+SELECT g.model, g.split, d.distance::INT AS distance, coalesce(dc.cnt, 0)::BIGINT AS count,
+  CASE WHEN g.e = 0 THEN 0.0 ELSE coalesce(dc.cnt, 0) / g.e END AS share_errors,
+  coalesce(dc.cnt, 0) / g.n AS share_all, g.e / g.n AS error_rate,
+  coalesce(top.top_confusions, []) AS top_confusions
+FROM g CROSS JOIN range(1, 4) d(distance) LEFT JOIN dc ON dc.model = g.model AND dc.split = g.split
+  AND dc.distance = d.distance LEFT JOIN top ON top.model = g.model AND top.split = g.split"""
