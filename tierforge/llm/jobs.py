@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierforge.llm import bpe, exact_dedup, html_text, language, packing, secret_scan, simhash, topk, url_rules
+from tierforge.llm import bpe, exact_dedup, html_text, language, packing, repeats, secret_scan, simhash, topk, url_rules
 from tierforge.session import run_folder
 from tierforge.sources.tables import read_table
 
@@ -43,6 +43,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return best.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages that occur earlier, with a digest of what stays."""
+    cut = repeats.cut_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", (F.length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
