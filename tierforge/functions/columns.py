@@ -101,9 +101,5 @@ def first_argmax(probs: str | Column) -> Column:
     return (F.array_position(p, F.array_max(p)) - 1).cast("int")
 
 
-def round_half_even(c: str | Column, digits: int) -> Column:
-    return F.bround(col(c), digits)
-
-
 def round_half_up(c: str | Column, digits: int) -> Column:
     return F.round(col(c), digits)

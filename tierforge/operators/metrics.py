@@ -251,16 +251,19 @@ def average_precision(pred: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _interpolate_on_grid(points: DataFrame, keys: Sequence[str], x: str, y: str,
-                         grid: int) -> DataFrame:
-    """Linear interpolation of a monotone curve (x ascending) at ``grid`` points in [0, 1].
+                         grid: int, falls: bool = False) -> DataFrame:
+    """Linear interpolation of a curve (x ascending) at ``grid`` points in [0, 1].
 
-    Points at the same x collapse to their lowest and highest y.  Each segment
+    Points at the same x collapse to the y at which the curve arrives there and
+    the one at which it leaves: the lowest and the highest, or the other way
+    round if the curve ``falls`` at equal x.  Each segment
     between consecutive distinct x values emits the grid indices it covers
     (a generator, not a join), so the grid is never paired with every point.
-    At an exact x the highest y is taken.
+    At an exact x the leaving y is taken.
     """
     g = grid - 1
-    per_x = points.groupBy(*keys, "cls", x).agg(F.min(y).alias("y_lo"), F.max(y).alias("y_hi"))
+    per_x = points.groupBy(*keys, "cls", x).agg((F.max if falls else F.min)(y).alias("y_lo"),
+                                                   (F.min if falls else F.max)(y).alias("y_hi"))
     w = Window.partitionBy(*keys, "cls").orderBy(x)
     seg = (per_x.withColumn("x1", F.lead(x).over(w)).withColumn("y1", F.lead("y_lo").over(w))
            .withColumn("x1", F.coalesce("x1", F.lit(1.0000001)))
@@ -308,8 +311,8 @@ def pr_curve(pred: DataFrame, keys: Sequence[str], grid: int = 500) -> DataFrame
                    (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"))
     start = pts.select(*keys, "cls").distinct().select(*keys, "cls", F.lit(0.0).alias("recall"),
                                                        F.lit(1.0).alias("precision"))
-    # Along increasing recall precision is not monotone; at equal recall keep the highest.
-    curve = _interpolate_on_grid(pts.unionByName(start), keys, "recall", "precision", grid)
+    # At equal recall a lower threshold only adds false positives, so precision falls.
+    curve = _interpolate_on_grid(pts.unionByName(start), keys, "recall", "precision", grid, falls=True)
     mean = curve.groupBy(*keys, "point", "grid_x").agg(F.avg("value").alias("precision"))
     return mean.select(*keys, F.col("point").cast("int"), F.col("grid_x").alias("recall"), "precision")
 

@@ -55,13 +55,15 @@ class BoostSettings:
     min_child_weight: float = 7.0
     patience: int = 30
     max_bins: int = 32
+    min_info_gain: float = 0.0
+    min_weight_fraction: float = 0.0
     first_budget: int = 120
 
     def classifier(self, rounds: int, seed: int) -> dict:
         return dict(maxDepth=self.max_depth, stepSize=self.learning_rate, maxIter=rounds,
                     subsamplingRate=self.subsample, featureSubsetStrategy=str(self.colsample),
                     minInstancesPerNode=max(1, int(round(self.min_child_weight))), maxBins=self.max_bins,
-                    seed=seed)
+                    minInfoGain=self.min_info_gain, minWeightFractionPerNode=self.min_weight_fraction, seed=seed)
 
 
 BASE_BOOST = BoostSettings()
@@ -181,12 +183,22 @@ def _fit_ensembles(train: DataFrame, kind: str, targets, settings: BoostSettings
             est = est.setWeightCol(weight)
         m = est.fit(d)
         trees, weights = TR.ensemble_trees(m)
-        imp = m.featureImportances.toArray().tolist()
-        return trees, weights, imp
+        return trees, weights, m
     with ThreadPoolExecutor(max_workers=min(4, len(targets))) as pool:
         return list(pool.map(one, list(enumerate(targets))))
 
 
+def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int]:
+    """(best round, last round trained), from 1: training ends once the loss has not improved for ``patience`` rounds."""
+    best, least = 0, math.inf
+    for r, loss in enumerate(losses, 1):
+        if loss < least:
+            best, least = r, loss
+        if r - best == patience:
+            return best, r
+    return best, len(losses)
+
+
 def _val_frame(val: DataFrame, label: str, target_col: str | None) -> DataFrame:
     y = F.col(target_col) if target_col else F.col(label)
     return val.select(vector_to_array("features").alias("_x"), y.cast("double").alias("_y"))
@@ -251,10 +263,10 @@ def fit_boosted(train: DataFrame, val: DataFrame | None, kind: str = "ovr",
                 round_budget: int | None = None, first_budget: int | None = None) -> BoostResult:
     """Fit K binary ensembles with patience-based early stopping on validation loss.
 
-    The binary fits run with a round budget; if the best validation round
-    plus the patience does not fit inside it, the budget doubles and the fits
-    are redone (with the same seeds the leading trees repeat).  The model keeps
-    each ensemble's best round.
+    The binary fits run with a round budget.  The patience rule is then read off
+    the loss curve; if it has not ended training within the budget, the budget
+    doubles and the fits are redone.  The same seeds repeat the leading trees, so
+    the budget never decides the model.  It keeps each ensemble's best round.
     """
     targets = _targets(kind, k, label, target_col)
     cap = round_budget or settings.n_estimators
@@ -274,19 +286,13 @@ def fit_boosted(train: DataFrame, val: DataFrame | None, kind: str = "ovr",
             fitted = _fit_ensembles(train, kind, targets, settings, budget, weight, seed)
             lt = _loss_table(vf, fitted, kind, k, None)
             if kind == "ovr":
-                j = lt[lt.ens == -1].sort_values(["round"])
-                b = int(j.loc[j["mean"].idxmin(), "round"]) if len(j) else budget
-                sub_best = [b] * len(fitted)
+                ends = [stopping_point(lt[lt.ens == -1].sort_values("round")["mean"].tolist(), patience)] * len(fitted)
             else:
-                sub_best = []
-                for e in range(len(fitted)):
-                    j = lt[lt.ens == e].sort_values(["round"])
-                    sub_best.append(int(j.loc[j["mean"].idxmin(), "round"]))
-            done = all(b + patience <= budget for b in sub_best)
-            if done or budget >= cap:
+                ends = [stopping_point(lt[lt.ens == e].sort_values("round")["mean"].tolist(), patience) for e in range(len(fitted))]
+            sub_best, hold = [b for b, _ in ends], [r for _, r in ends]
+            if all(r - b == patience for b, r in ends) or budget >= cap:
                 break
             budget = min(cap, budget * 2)
-        hold = [min(budget, b + patience) for b in sub_best]
         trained = max(hold)
         best = max(sub_best)
         stopped = trained < cap
@@ -299,7 +305,7 @@ def fit_boosted(train: DataFrame, val: DataFrame | None, kind: str = "ovr",
         curve = [(int(r), float(v)) for r, v in zip(j["round"], j["mean"]) if r <= trained]
         hold = sub_best
     ens = [{"trees": t[:h], "weights": w[:h], "rounds": h} for (t, w, _), h in zip(fitted, hold)]
-    imps = np.mean([np.asarray(i) for _, _, i in fitted], axis=0)
+    imps = np.mean([np.mean([t.featureImportances.toArray() for t in m.trees[:h]], axis=0) for (_, _, m), h in zip(fitted, hold)], axis=0)
     imps = (imps / imps.sum()).tolist() if imps.sum() > 0 else imps.tolist()
     model = BoostedTreesModel(kind=kind, ensembles=json.dumps(ens), numClasses=k, target=target,
                               edges=list(edges), importances=imps)
@@ -470,7 +476,3 @@ def load_model(path: str) -> Model:
         except Exception:  # the saved class differs; try the next
             continue
     raise FileNotFoundError(f"no saved model at {path}")
-
-
-def logloss(probs: Sequence[float], label: int) -> float:
-    return -math.log(max(probs[label], 1e-15))

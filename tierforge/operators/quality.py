@@ -278,8 +278,13 @@ def duplicate_counts(df: DataFrame, spec: ListingSpec = DEFAULT_SPEC) -> DataFra
 POST_DROPNA_NULL_COLUMNS = ("size", "cylinders", "condition", "VIN", "paint_color")
 
 
-def measured_facts(df: DataFrame, spec: ListingSpec = DEFAULT_SPEC) -> DataFrame:
-    """(fact, scope, observed) for the raw and post-dropna scopes, unrounded percentages."""
+def measured_facts(df: DataFrame, spec: ListingSpec = DEFAULT_SPEC, duplicates: bool = True) -> DataFrame:
+    """(fact, scope, observed) for the raw and post-dropna scopes, unrounded percentages.
+
+    Counting ``duplicates`` shuffles a 256-bit hash of every row; without it one scan is enough.
+    """
+    content = F.sha2(F.to_json(F.struct(*[c for c in spec.column_names if c not in spec.identity_columns])), 256)
+    distinct = [F.count_distinct(content).alias("d_rows"), F.count_distinct(F.struct("id")).alias("d_ids")]
     scope = has_year_odometer(spec)
     p, o = F.col("price"), F.col("odometer")
     agg = df.agg(
@@ -295,9 +300,7 @@ def measured_facts(df: DataFrame, spec: ListingSpec = DEFAULT_SPEC) -> DataFrame
         F.count_if(scope & (p == 0)).alias("s_price_eq_0"),
         F.count_if(scope & (p > 100000)).alias("s_price_gt_100k"),
         F.count_if(scope & (o > 500000)).alias("s_odometer_gt_500k"),
-        F.count_distinct(F.struct(*[c for c in spec.column_names
-                                    if c not in spec.identity_columns])).alias("d_rows"),
-        F.count_distinct(F.struct("id")).alias("d_ids"))
+        *(distinct if duplicates else [F.lit(None).cast("long").alias(c) for c in ("d_rows", "d_ids")]))
     both = agg.select("*", (F.col("rows") - F.col("d_rows")).alias("surplus_rows"),
                       (F.col("rows") - F.col("d_ids")).alias("surplus_ids"))
     raw = [("rows", F.col("rows")), ("columns", F.lit(len(spec.column_names))),
@@ -333,7 +336,7 @@ def fact_contract(measured: DataFrame, expected: DataFrame, pct_tolerance: float
 
 def post_filter_profile(df: DataFrame, spec: ListingSpec = DEFAULT_SPEC) -> DataFrame:
     """Null rates and extremes re-measured on rows with both year and odometer."""
-    m = measured_facts(df, spec)
+    m = measured_facts(df, spec, duplicates=False)
     return m.where(F.col("scope") == "post_dropna").select("fact", F.col("observed").alias("value"))
 
 
@@ -387,7 +390,7 @@ def fact_audit(df: DataFrame, expected: DataFrame, spec: ListingSpec = DEFAULT_S
     ``passed`` null.
     """
     spark = df.sparkSession
-    m = measured_facts(df, spec)
+    m = measured_facts(df, spec, duplicates=False)
     names = spark.createDataFrame(
         [(a, f, s, t, i + 1) for i, (a, f, s, t) in enumerate(AUDIT_FACTS)],
         "audit_fact string, fact string, scope string, tolerance double, ord int")

@@ -76,13 +76,12 @@ def _by_class(cls: Column, values: Mapping[int, int]) -> Column:
 def stratified_split(df: DataFrame, seed: int = 42, label: str = "label", stratify: bool = True,
                      test_fraction: float = 0.2, val_fraction: float = 0.25,
                      id_col: str = "id") -> DataFrame:
-    """Add ``split``: test is cut first, then validation from the rest, per-class by largest remainder."""
+    """Add ``split``; test and validation are each shared among the classes by size, by largest remainder."""
     sizes = class_counts(df, label) if stratify else {0: df.count()}
     n = sum(sizes.values())
     _, val, test = split_sizes(n, test_fraction, val_fraction)
     q_test = largest_remainder(test, sizes)
-    rest = {k: sizes[k] - q_test[k] for k in sizes}
-    q_val = largest_remainder(val, rest)
+    q_val = largest_remainder(val, sizes)
     ranked = class_rank(df, label if stratify else None, seed, id_col)
     cls = F.col("_cls")
     t, v = _by_class(cls, q_test), _by_class(cls, q_val)
@@ -137,7 +136,3 @@ def balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
 def with_weights(df: DataFrame, weights: DataFrame, label: str = "label", weight_col: str = "weight") -> DataFrame:
     """Attach each row's class weight exactly once (K-row broadcast)."""
     return df.join(F.broadcast(weights.select(label, F.col("weight").alias(weight_col))), label, "left")
-
-
-def labels_present(df: DataFrame, label: str = "label") -> Sequence[int]:
-    return sorted(class_counts(df, label))

@@ -76,8 +76,9 @@ def build_bronze(spark: SparkSession, raw: DataFrame, root: str, upstream: str,
     typed = typed_listings(raw, spec)
     rules = Q.raw_rules(spec)
     data = layer.data_path(key)
-    stats = L.observed_write(typed, [F.count(F.lit(1)).alias("rows")] + [
-        F.count_if(F.coalesce(r.fails, F.lit(False))).alias(r.check) for r in rules], data, name="bronze")
+    stats = L.observed_write(typed, [*L.fingerprint_sums(typed), *[
+        F.count_if(F.coalesce(r.fails, F.lit(False))).alias(r.check) for r in rules]], data, name="bronze")
+    print_of_rows = ":".join(str(x or 0) for x in (stats["rows"], stats.pop("a"), stats.pop("b")))
     written = spark.read.parquet(data)
     stats["id_unique"] = Q.duplicated_key_rows(written, spec.id_col).first()["failures"]
     failed = {k: v for k, v in stats.items() if k != "rows" and v}
@@ -87,6 +88,7 @@ def build_bronze(spark: SparkSession, raw: DataFrame, root: str, upstream: str,
     if expected is not None:
         facts = Q.fact_contract(Q.measured_facts(written, spec), expected).collect()
         stats["facts"] = [r.asDict() for r in facts]
+    stats["fingerprint"] = print_of_rows
     stats["bytes_written"] = L.path_bytes(spark, data)
     if source_bytes:
         stats["bytes_read"] = source_bytes
@@ -102,6 +104,15 @@ def silver_schema(spec: ListingSpec = DEFAULT_SPEC) -> T.StructType:
                          if c not in spec.silver_drop])
 
 
+#: Partition column of the silver files: the state behind an underscore, as Spark would read an empty name back as null.
+STATE_KEY = "state_key"
+
+
+def read_silver(spark: SparkSession, path: str, spec: ListingSpec = DEFAULT_SPEC) -> DataFrame:
+    """The silver columns; ``state`` is read from the files, not from their folder names."""
+    return spark.read.schema(silver_schema(spec)).parquet(path).select(*spec.silver_columns)
+
+
 def build_silver(spark: SparkSession, bronze: L.LayerResult, root: str,
                  spec: ListingSpec = DEFAULT_SPEC) -> L.LayerResult:
     """Gate bronze rows, drop free text and identity columns, write partitioned by state."""
@@ -112,22 +123,19 @@ def build_silver(spark: SparkSession, bronze: L.LayerResult, root: str,
         return L.LayerResult("silver", m["data"], key, True, m["stats"], m["lineage"])
     preds = Q.stage_predicates(spec)[1:4]
     src = spark.read.parquet(bronze.path)
-    kept = src.filter(preds[-1][1]).select(*spec.silver_columns)
-    # Rebalance lets adaptive execution split a large state and merge small ones.
-    kept = kept.hint("rebalance", spec.partition_col)
     data = layer.data_path(key)
     obs = L.Observation("silver")
     counted = src.observe(obs, F.count(F.lit(1)).alias("s0"),
                           *[F.count_if(p).alias(f"s{i + 1}") for i, (_, p) in enumerate(preds)])
-    (counted.filter(preds[-1][1]).select(*spec.silver_columns).hint("rebalance", spec.partition_col)
-     .write.mode("errorifexists").option("compression", "snappy")
-     .partitionBy(spec.partition_col).parquet(data))
+    keyed = counted.filter(preds[-1][1]).select(*spec.silver_columns, F.concat(F.lit("_"), spec.partition_col).alias(STATE_KEY))
+    # Rebalance lets adaptive execution split a large state and merge small ones.
+    (keyed.hint("rebalance", STATE_KEY).write.mode("errorifexists").option("compression", "snappy")
+     .partitionBy(STATE_KEY).parquet(data))
     c = dict(obs.get)
-    del kept
     stages = []
     for i, (name, _) in enumerate(preds):
         stages.append(_stage(name, i + 2, int(c[f"s{i}"]), int(c[f"s{i + 1}"]), spec))
-    written = spark.read.schema(silver_schema(spec)).parquet(data)
+    written = read_silver(spark, data, spec)
     try:
         _guard(stages, spec)
         Q.enforce(Q.silver_contract(written, spec), "silver contract")
@@ -148,7 +156,7 @@ def build_gold(spark: SparkSession, silver: L.LayerResult, root: str,
     if layer.is_fresh(key):
         m = layer.manifest()
         return L.LayerResult("gold", m["data"], key, True, m["stats"], m["lineage"])
-    src = spark.read.schema(silver_schema(spec)).parquet(silver.path)
+    src = read_silver(spark, silver.path, spec)
     g = gold_frame(src, spec)
     data = layer.data_path(key)
     stats = L.observed_write(g, [F.count(F.lit(1)).alias("rows")] + [
@@ -166,16 +174,21 @@ def build_gold(spark: SparkSession, silver: L.LayerResult, root: str,
     return L.LayerResult("gold", data, key, False, stats, [stage])
 
 
-def build_all(spark: SparkSession, folder: str, spec: ListingSpec = DEFAULT_SPEC,
-              root: str | None = None) -> list[L.LayerResult]:
-    root = root or layer_root(spark, folder)
+def ingest_listings(spark: SparkSession, folder: str, root: str, spec: ListingSpec = DEFAULT_SPEC) -> L.LayerResult:
+    """The bronze layer of a folder's listings, with its facts held against the expected ones if there are any."""
     src_path = table_path(folder, "listings")
     raw = spark.read.parquet(src_path)
     expected_path = table_path(folder, "fact_expectations")
     expected = (spark.read.parquet(expected_path).dropDuplicates(["fact", "scope"])
                 if L.path_exists(spark, expected_path) else None)
-    b = build_bronze(spark, raw, root, source_key(spark, src_path), spec,
-                     source_bytes=L.path_bytes(spark, src_path), expected=expected)
+    return build_bronze(spark, raw, root, source_key(spark, src_path), spec,
+                        source_bytes=L.path_bytes(spark, src_path), expected=expected)
+
+
+def build_all(spark: SparkSession, folder: str, spec: ListingSpec = DEFAULT_SPEC,
+              root: str | None = None) -> list[L.LayerResult]:
+    root = root or layer_root(spark, folder)
+    b = ingest_listings(spark, folder, root, spec)
     s = build_silver(spark, b, root, spec)
     g = build_gold(spark, s, root, spec)
     lineage = b.lineage + s.lineage + g.lineage
@@ -192,16 +205,12 @@ def build_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    root = layer_root(spark, folder)
-    src_path = table_path(folder, "listings")
-    b = build_bronze(spark, spark.read.parquet(src_path), root, source_key(spark, src_path),
-                     source_bytes=L.path_bytes(spark, src_path))
-    return spark.read.parquet(b.path)
+    return spark.read.parquet(ingest_listings(spark, folder, layer_root(spark, folder)).path)
 
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     s = build_all(spark, folder)[1]
-    return spark.read.schema(silver_schema()).parquet(s.path).select(*DEFAULT_SPEC.silver_columns)
+    return read_silver(spark, s.path)
 
 
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:

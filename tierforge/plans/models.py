@@ -37,15 +37,23 @@ def _predict(model, df: DataFrame, name: str) -> DataFrame:
     return model.transform(df).select(F.lit(name).alias("model"), "split", *PRED_COLS)
 
 
-def fit_all(prep: Prepared, names=MD.MODEL_NAMES, weighted: bool = True, early_stopping: bool = True,
-            seed: int = SEED, workers: int = 3) -> dict[str, MD.FitResult]:
-    def one(name):
-        return name, MD.fit_model(name, prep.train, prep.val, weighted=weighted,
-                                  early_stopping=early_stopping, seed=seed)
+def fit_all(prep: Prepared, out: str, names=MD.MODEL_NAMES, seed: int = SEED, workers: int = 3) -> dict[str, MD.FitResult]:
+    """Fit the models, a few at a time, and save each with its predictions as it finishes."""
+    def one(name: str) -> tuple[str, MD.FitResult]:
+        fit = MD.fit_model(name, prep.train, prep.val, seed=seed)
+        fit.model.write().overwrite().save(f"{out}/models/{name}")
+        scored = _predict(fit.model, prep.val.unionByName(prep.test), name)
+        scored.write.mode("overwrite").parquet(f"{out}/predictions/{name}")
+        return name, fit
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return dict(pool.map(one, names))
 
 
+def read_predictions(spark: SparkSession, out: str) -> DataFrame:
+    """Validation and test predictions of all models of a stored run, and the baseline's."""
+    return spark.read.parquet(*[f"{out}/predictions/{name}" for name in (*MD.MODEL_NAMES, "baseline")])
+
+
 def baseline_predictions(prep: Prepared) -> DataFrame:
     maj = M.majority_label(prep.train.select("label")).first()["majority"]
     return prep.test.select(F.lit("baseline").alias("model"), "split", "id", "label",
@@ -75,38 +83,33 @@ def train_run(spark: SparkSession, folder: str) -> str:
     out = run_dir(spark, folder)
     if L.read_text(spark, f"{out}/_report.json"):
         return out
-    prep = prepare(labelled_gold(spark, folder))
-    try:
-        fits = fit_all(prep)
-        preds = None
-        for name, r in fits.items():
-            p = _predict(r.model, prep.val.unionByName(prep.test), name)
-            preds = p if preds is None else preds.unionByName(p)
-        preds = preds.unionByName(baseline_predictions(prep))
-        preds.write.mode("overwrite").parquet(f"{out}/predictions")
-        stored = spark.read.parquet(f"{out}/predictions")
-        val_rank = ranked_summary(stored.where(F.col("split") == "val").where(F.col("model") != "baseline"))
-        winner = val_rank.where(F.col("rank") == 1).first()["model"]
-        pipe = PipelineModel(stages=[prep.pre, fits[winner].model])
-        pipe.write().overwrite().save(f"{out}/winner")
-        selected = prep.pre.getOrDefault("selectedCols")
-        report = {
-            "winner": winner, "selected_on": "val", "features": selected,
-            "all_features": FEATURE_NAMES, "tiers": list(DEFAULT_SPEC.tiers), "seed": SEED,
-            "settings": {"base": repr(MD.BASE_BOOST), "tuned": repr(MD.TUNED_BOOST)},
-            "importances": {n: r.importances for n, r in fits.items() if r.importances is not None},
-            "boosting": {n: {"curve": r.boost.curve, "best_round": r.boost.best_round,
-                             "rounds_trained": r.boost.rounds_trained, "stopped": r.boost.stopped,
-                             "sub_best": r.boost.sub_best,
-                             "cap": (MD.TUNED_BOOST if n.endswith("tuned") else MD.BASE_BOOST).n_estimators}
-                         for n, r in fits.items() if r.boost is not None},
-            "test": [row.asDict() for row in ranked_summary(stored.where(F.col("split") == "test")).collect()],
-        }
-        for name, r in fits.items():
-            r.model.write().overwrite().save(f"{out}/models/{name}")
-        L.write_text(spark, f"{out}/_report.json", json.dumps(report, default=float))
-    finally:
-        prep.unpersist()
+    labelled = labelled_gold(spark, folder)
+    prep = prepare(labelled)
+    fits = fit_all(prep, out)
+    baseline_predictions(prep).write.mode("overwrite").parquet(f"{out}/predictions/baseline")
+    stored = read_predictions(spark, out)
+    val_rank = ranked_summary(stored.where(F.col("split") == "val").where(F.col("model") != "baseline"))
+    winner = val_rank.where(F.col("rank") == 1).first()["model"]
+    pipe = PipelineModel(stages=[prep.pre, fits[winner].model])
+    pipe.write().overwrite().save(f"{out}/winner")
+    selected = prep.pre.getOrDefault("selectedCols")
+    report = {
+        "winner": winner, "selected_on": "val", "features": selected,
+        "all_features": FEATURE_NAMES, "tiers": list(DEFAULT_SPEC.tiers), "seed": SEED,
+        "settings": {"base": repr(MD.BASE_BOOST), "tuned": repr(MD.TUNED_BOOST)},
+        "importances": {n: r.importances for n, r in fits.items() if r.importances is not None},
+        "boosting": {n: {"curve": r.boost.curve, "best_round": r.boost.best_round,
+                         "rounds_trained": r.boost.rounds_trained, "stopped": r.boost.stopped,
+                         "sub_best": r.boost.sub_best,
+                         "cap": (MD.TUNED_BOOST if n.endswith("tuned") else MD.BASE_BOOST).n_estimators}
+                     for n, r in fits.items() if r.boost is not None},
+        "test": [row.asDict() for row in ranked_summary(stored.where(F.col("split") == "test")).collect()],
+    }
+    counts = M.confusion_counts(stored.where(F.col("split") == "test"), ["model"])
+    counts.write.mode("overwrite").parquet(f"{out}/confusion")
+    M.per_class(counts, ["model"]).write.mode("overwrite").parquet(f"{out}/per_class")
+    winner_overlap(stored, labelled, winner).write.mode("overwrite").parquet(f"{out}/overlap")
+    L.write_text(spark, f"{out}/_report.json", json.dumps(report, default=float))
     return out
 
 
@@ -118,7 +121,7 @@ def run_report(spark: SparkSession, folder: str) -> tuple[str, dict]:
 def train_and_select(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the eight models and the baseline, score them on test, save the winner; one row per model."""
     out, _ = run_report(spark, folder)
-    stored = spark.read.parquet(f"{out}/predictions")
+    stored = read_predictions(spark, out)
     return ranked_summary(stored.where(F.col("split") == "test"))
 
 
@@ -149,16 +152,13 @@ def feature_importance(spark: SparkSession, folder: str, top: int = 15) -> DataF
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def winner_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Train-test overlap of the saved winner: duplicated feature vectors and their error rates."""
-    out, rep = run_report(spark, folder)
-    prep_rows = labelled_gold(spark, folder)
-    split = S.stratified_split(prep_rows, SEED)
+def winner_overlap(predictions: DataFrame, labelled: DataFrame, winner: str) -> DataFrame:
+    """Test rows whose feature vector also occurs in train, and the winner's error rates on them and on the rest."""
+    split = S.stratified_split(labelled, SEED)
     vec = F.struct(*[F.coalesce(F.col(c), F.lit(float("nan"))).alias(c) for c in FEATURE_NAMES])
     keyed = split.select("id", "split", vec.alias("vec"))
     train_vecs = keyed.where(F.col("split") == "train").select("vec").distinct().withColumn("dup", F.lit(True))
-    preds = spark.read.parquet(f"{out}/predictions").where(
-        (F.col("model") == rep["winner"]) & (F.col("split") == "test"))
+    preds = predictions.where((F.col("model") == winner) & (F.col("split") == "test")).drop("split")
     t = preds.join(keyed.select("id", "vec"), "id").join(train_vecs, "vec", "left")
     dup = F.coalesce(F.col("dup"), F.lit(False))
     wrong = (F.col("label") != F.col("prediction")).cast("double")
@@ -171,12 +171,9 @@ def winner_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def _single(spark, folder, name, **kw) -> DataFrame:
     prep = prepare(labelled_gold(spark, folder))
-    try:
-        r = MD.fit_model(name, prep.train, prep.val, **kw)
-        out = r.model.transform(prep.test).select("id", "label", "prediction", F.col("probs").alias("probability"))
-        return _materialise(spark, out, f"single-{name}")
-    finally:
-        prep.unpersist()
+    r = MD.fit_model(name, prep.train, prep.val, **kw)
+    out = r.model.transform(prep.test).select("id", "label", "prediction", F.col("probs").alias("probability"))
+    return _materialise(spark, out, f"single-{name}")
 
 
 def _materialise(spark, df: DataFrame, kind: str) -> DataFrame:
@@ -216,14 +213,11 @@ def ordinal_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def regress_then_bin(spark: SparkSession, folder: str, target: str = "log") -> DataFrame:
     prep = prepare(labelled_gold(spark, folder, keep_price=True), keep=("price",))
-    try:
-        col = "_target"
-        expr = F.log1p("price") if target == "log" else F.col("price")
-        tr, va = prep.train.withColumn(col, expr), prep.val.withColumn(col, expr)
-        res = MD.fit_boosted(tr, va, "regression", MD.BASE_BOOST, 4, weight=None, target_col=col,
-                             target=target, edges=DEFAULT_SPEC.tier_edges)
-        out = res.model.transform(prep.test).select("id", "label", "prediction",
-                                                    F.col("probs").alias("probability"))
-        return _materialise(spark, out, "single-regress")
-    finally:
-        prep.unpersist()
+    col = "_target"
+    expr = F.log1p("price") if target == "log" else F.col("price")
+    tr, va = prep.train.withColumn(col, expr), prep.val.withColumn(col, expr)
+    res = MD.fit_boosted(tr, va, "regression", MD.BASE_BOOST, 4, weight=None, target_col=col,
+                         target=target, edges=DEFAULT_SPEC.tier_edges)
+    out = res.model.transform(prep.test).select("id", "label", "prediction",
+                                                F.col("probs").alias("probability"))
+    return _materialise(spark, out, "single-regress")

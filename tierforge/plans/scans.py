@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.operators.features import FEATURE_NAMES
-from tierforge.plans.layers import build_all, silver_schema
+from tierforge.plans.layers import build_all, read_silver
 from tierforge.session import run_folder
 from tierforge.sources import csv_feed as C
 from tierforge.sources.tables import read_table
@@ -68,6 +68,6 @@ def parquet_pruned_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partitioned_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The silver layer read back with its ``state`` partition column restored."""
+    """The silver layer read back from its folders, one per state."""
     s = build_all(spark, folder)[1]
-    return spark.read.schema(silver_schema()).parquet(s.path).select(*DEFAULT_SPEC.silver_columns)
+    return read_silver(spark, s.path)

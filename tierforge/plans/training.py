@@ -3,7 +3,8 @@
 ``prepared`` is the shared front of every modelling job: labelled gold rows,
 a seeded stratified split, the preprocessing fitted on the training split
 only and applied to every split, and balanced weights from the training
-labels.  The three splits are cached once and reused by every fit.
+labels.  The three splits are written to the work folder, from which every fit
+reads its own rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from tierforge.operators import sampling as S
 from tierforge.operators.features import FEATURE_NAMES
 from tierforge.operators.preprocess import TierPreprocessor, TierPreprocessorModel
 from tierforge.plans.common import gold
+from tierforge.session import run_folder
 from tierforge.spec import DEFAULT_SPEC
 
 SEED = 42
@@ -30,34 +32,25 @@ class Prepared:
     test: DataFrame
     weights: DataFrame
 
-    def unpersist(self) -> None:
-        for d in (self.train, self.val, self.test):
-            d.unpersist()
-
-
-def target_partitions(rows: int, rows_per_partition: int = 500_000) -> int:
-    """Partitions sized to the data: tiny inputs stay in one task, large ones spread out."""
-    return max(1, -(-rows // rows_per_partition))
-
 
 def prepare(labelled: DataFrame, seed: int = SEED, scale: bool = True, weighted: bool = True,
-            features: list[str] | None = None, keep: tuple[str, ...] = ()) -> Prepared:
-    """Split, fit preprocessing on train, transform every split, attach train-derived weights."""
+            features: list[str] | None = None, keep: tuple[str, ...] = (), fit_on_all: bool = False) -> Prepared:
+    """Split, fit preprocessing on train, transform every split, attach train-derived weights.
+
+    ``fit_on_all`` lets preprocessing see all splits, to measure what such a leak does.
+    """
     feats = features or FEATURE_NAMES
     split = S.stratified_split(labelled, seed)
     split = split.checkpoint() if split.sparkSession.sparkContext.getCheckpointDir() else split.cache()
     train_rows = split.where(F.col("split") == "train")
-    pre = TierPreprocessor(inputCols=feats, scale=scale).fit(train_rows)
+    pre = TierPreprocessor(inputCols=feats, scale=scale).fit(split if fit_on_all else train_rows)
     weights = S.balanced_weights(train_rows.select("label"))
-    n = split.count()
-    parts = target_partitions(n)
     out = S.with_weights(pre.transform(split), weights) if weighted else pre.transform(split).withColumn(
         "weight", F.lit(1.0))
     cols = ["id", "label", "split", "features", "weight", *keep]
-    staged = out.select(*cols).coalesce(parts)
-    t, v, te = (staged.where(F.col("split") == s).cache() for s in ("train", "val", "test"))
-    for d in (t, v, te):
-        d.count()
+    path = run_folder(labelled.sparkSession, "prepared")
+    out.select(*cols).write.parquet(path)
+    t, v, te = (labelled.sparkSession.read.parquet(path).where(F.col("split") == s) for s in ("train", "val", "test"))
     return Prepared(pre, t, v, te, weights)
 
 

@@ -67,9 +67,3 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path
-
-
-def ensure_dir(path: str) -> None:
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(lp, exist_ok=True)

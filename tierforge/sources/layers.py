@@ -36,15 +36,19 @@ def row_hashes(df: DataFrame) -> tuple[Column, Column]:
     return F.xxhash64(F.lit("fp-a"), text), F.xxhash64(F.lit("fp-b"), text)
 
 
+def fingerprint_sums(df: DataFrame) -> list[Column]:
+    """Aggregates that make up the fingerprint: ``rows`` and the sums ``a`` and ``b`` of the row hashes."""
+    h1, h2 = row_hashes(df)
+    return [F.count(F.lit(1)).alias("rows"), F.sum(h1.cast("decimal(38,0)")).alias("a"), F.sum(h2.cast("decimal(38,0)")).alias("b")]
+
+
 def fingerprint(df: DataFrame) -> DataFrame:
     """One row: ``rows`` and ``fingerprint`` of the multiset of rows.
 
     Order-, partitioning- and layout-independent: the sums of two 64-bit row
     hashes as exact decimals, so a repeated row or a changed value moves them.
     """
-    h1, h2 = row_hashes(df)
-    agg = df.agg(F.count(F.lit(1)).alias("rows"),
-                 F.sum(h1.cast("decimal(38,0)")).alias("a"), F.sum(h2.cast("decimal(38,0)")).alias("b"))
+    agg = df.agg(*fingerprint_sums(df))
     return agg.select(F.col("rows").cast("bigint"),
                       F.concat_ws(":", F.col("rows").cast("string"),
                                   F.coalesce(F.col("a").cast("string"), F.lit("0")),
