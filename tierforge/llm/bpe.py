@@ -32,7 +32,7 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 WHITE = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 NO_PAIR = np.iinfo(np.int32).max
 #: Characters of text encoded at once.
-CHUNK = 8_000_000
+CHUNK = 4_000_000
 
 
 def default_file() -> str:
