@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Keys drawn to place the borders between ranges; they affect balance only.
+#: About how many keys are drawn to place the borders between ranges; they affect balance only.
 BORDER_SAMPLE = 4096
 LAST = "\U0010ffff"
 
@@ -97,7 +97,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     spread = F.lower(F.hex(F.xxhash64(pages[id_col], pages[url_col])))  # cuts a host with very many pages
     urls = pages.select(pages[id_col].alias("id"), host.alias("host"), url_path(pages[url_col]).alias("path"),
                         F.concat(host_key(host), F.lit("\x01"), spread).alias("key"))
-    sample = sorted(r.key for r in urls.select("key").orderBy(F.xxhash64("key")).limit(BORDER_SAMPLE).collect())
+    share = int(min(1.0, BORDER_SAMPLE / max(pages.count(), 1)) * (1 << 40))
+    sample = sorted(r.key for r in urls.select("key").where(F.pmod(F.xxhash64("key"), F.lit(1 << 40)) < share).collect())
     ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     borders = sorted({sample[i * len(sample) // ranges] for i in range(1, ranges)}) if sample else []
     rule_key = host_key(F.lower("host"))
