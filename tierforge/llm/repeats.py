@@ -8,9 +8,11 @@ Instead each one is filed under its anchor, the lowest hash of the shorter
 strings in it.  Neighbours mostly share their anchor and travel as one run, which ends
 where the anchor moves, so that no string occurs twice in it:
 
-1. Runs meet by anchor.  Of equal runs all but the first are repeats.
+1. Runs meet by anchor.  Of equal runs all but the first are repeats, and a run
+   alone with its anchor holds none.
 2. Where unequal runs share an anchor (at the edges of a common passage), their
-   strings are compared one by one.
+   bytes are cut out and filed anew under longer anchors.  The last anchor is the
+   whole string, which leaves nothing open.
 3. The repeats of each document are cut out of it.
 
 Each task settles what repeats within its own batch before the shuffle, so a
@@ -23,6 +25,7 @@ A null text counts as empty.  Rows that repeat id and text get the same result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +34,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.llm.bpe import text_chunks
-from tierforge.session import work_root
+from tierforge.session import run_folder
 
 LENGTH = 100
-ANCHOR = 32
-#: Strings in one run, at most; a run's first and last string then cover it.
-RUN = 64
+#: Bytes in the anchors of each pass.
+ANCHORS = (32, 64, 84, LENGTH)
 #: Bytes hashed at once.
 CHUNK = 3_000_000
 ALONE, SHARED, COMPARE, REPEAT = range(4)
@@ -53,29 +55,35 @@ def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return x
 
 
-def string_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _widened(hashes: np.ndarray, size: int, to: int) -> np.ndarray:
+    """Hashes of strings of ``to`` bytes from those of ``size`` bytes, at least half as many."""
+    return hashes if to == size else _join(hashes[:len(hashes) - to + size], hashes[to - size:])
+
+
+def string_hashes(data: np.ndarray, anchor_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each string of LENGTH bytes: its hash, its anchor, and whether it begins with that."""
     h, size = _join(data.astype(np.uint64), np.uint64(1)), 1
     while size < 64:
         h, size = _join(h[:-size], h[size:]), 2 * size
-        if size == ANCHOR:
-            low = first = h
-    whole = _join(h[:len(h) - LENGTH + 64], h[LENGTH - 64:])
-    span, size = LENGTH - ANCHOR + 1, 1
+        if size <= anchor_size:
+            short, short_size = h, size
+    whole = _widened(h, size, LENGTH)
+    low = first = _widened(short, short_size, anchor_size)
+    span, size = LENGTH - anchor_size + 1, 1
     while 2 * size <= span:
         low, size = np.minimum(low[:-size], low[size:]), 2 * size
     anchor = np.minimum(low[:len(low) - span + size], low[span - size:])
     return whole, anchor, anchor == first[:len(anchor)]
 
 
-def _strings(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def _strings(texts: list[bytes], anchor_size: int) -> tuple[np.ndarray, ...]:
     """Of every string in the texts: the text's number, its start there, and its ``string_hashes``."""
     sizes = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8)
     found: list[tuple[np.ndarray, ...]] = []
     ends = np.cumsum(sizes)
     for at in range(0, max(len(data) - LENGTH + 1, 0), CHUNK):
-        whole, *anchor = string_hashes(data[at:at + CHUNK + LENGTH - 1])
+        whole, *anchor = string_hashes(data[at:at + CHUNK + LENGTH - 1], anchor_size)
         place = np.arange(at, at + len(whole))
         text = np.searchsorted(ends, place, side="right")
         inside = place + LENGTH <= ends[text]
@@ -105,12 +113,12 @@ def _merged(text: np.ndarray, start: np.ndarray, count: np.ndarray) -> tuple[np.
     return text[at], start[at], np.add.reduceat(count, at) if len(at) else count
 
 
-def _batch(ids: pa.Array, parts: list[tuple]) -> pa.RecordBatch:
-    """Rows of (key, part, text, start, count, state); ``ids`` names the texts."""
+def _batch(ids: pa.Array, bases: np.ndarray, parts: list[tuple]) -> pa.RecordBatch:
+    """Rows of (key, part, text, start, count, state); ``ids`` and ``bases`` say which piece a text is."""
     key, part, text, start, count, state = (np.concatenate(x) for x in zip(*parts, strict=True))
-    columns = [pa.array(key.view(np.int64)), pa.array(part.view(np.int64)), ids.take(pa.array(text)),
+    columns = [pa.array(key.view(np.int64)), pa.array(part.view(np.int64)), ids.take(pa.array(text)), pa.array(bases[text]),
                pa.array(start.astype(np.int64)), pa.array(count.astype(np.int64)), pa.array(state.astype(np.int32))]
-    return pa.RecordBatch.from_arrays(columns, ["key", "part", "doc_id", "start", "count", "state"])
+    return pa.RecordBatch.from_arrays(columns, ["key", "part", "doc_id", "base", "start", "count", "state"])
 
 
 def _rows(text, start, count, state: int, key=None, part=None) -> tuple:
@@ -119,75 +127,67 @@ def _rows(text, start, count, state: int, key=None, part=None) -> tuple:
     return key, np.zeros(len(text), np.uint64) if part is None else part, text, start, count, np.full(len(text), state)
 
 
-def _numbered(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct ids in order, null first, and each row's place among them."""
-    distinct = ids.unique()
-    distinct = distinct.take(pc.sort_indices(distinct, null_placement="at_start"))
-    return distinct, pc.index_in(ids, distinct).to_numpy(zero_copy_only=False)
+def _in_order(ids: pa.Array, bases: pa.Array) -> np.ndarray:
+    """The pieces by document, null first, and by place in it."""
+    return pc.sort_indices(pa.table({"id": ids, "base": bases}), [("id", "ascending"), ("base", "ascending")], null_placement="at_start").to_numpy()
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_runs(anchor_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, texts in text_chunks(batch.column(1), CHUNK):
-            ids, number = _numbered(batch.column(0).slice(at, len(texts)))
-            text, start, whole, anchor, leaves = _strings([(t or "").encode() for t in texts])
+        for at, texts in text_chunks(batch.column(2), CHUNK):
+            ids, bases = (batch.column(c).slice(at, len(texts)) for c in (0, 1))
+            order = _in_order(ids, bases)
+            ids, bases = ids.take(pa.array(order)), bases.to_numpy()[order]
+            text, start, whole, anchor, leaves = _strings([texts[i] or b"" for i in order], anchor_size)
             if not len(text):
                 continue
-            place = np.arange(len(text))
             new = np.ones(len(text), bool)
             new[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1]) | leaves[:-1]
-            new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % RUN == 0
             first = np.flatnonzero(new)
             count = np.diff(np.r_[first, len(text)])
             run = _join(whole[first], whole[first + count - 1]) + count.astype(np.uint64)
-            text, start, anchor = number[text[first]], start[first], anchor[first]
+            text, start, anchor = text[first], start[first], anchor[first]
             order, opens, again = _repeated(text, start, run, anchor)
             gone, kept = order[again], order[opens]
             lead = np.r_[True, anchor[kept][1:] != anchor[kept][:-1]]
             several = np.diff(np.r_[np.flatnonzero(lead), len(kept)]) > 1
             one, more, rest = kept[lead][~several], kept[lead][several], kept[~lead]
-            yield _batch(ids, [_rows(*_merged(text[gone], start[gone], count[gone]), REPEAT),
-                               _rows(*_merged(text[rest], start[rest], count[rest]), COMPARE),
-                               *[_rows(text[x], start[x], count[x], state, anchor[x], run[x]) for x, state in ((one, ALONE), (more, SHARED))]])
+            yield _batch(ids, bases, [_rows(*_merged(text[gone], start[gone], count[gone]), REPEAT),
+                                      _rows(*_merged(text[rest], start[rest], count[rest]), COMPARE),
+                                      *[_rows(text[x], start[x], count[x], state, anchor[x], run[x]) for x, state in ((one, ALONE), (more, SHARED))]])
 
 
-def _find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at, texts in text_chunks(batch.column(1), CHUNK):
-            ids, number = _numbered(batch.column(0).slice(at, len(texts)))
-            pieces, owner, begins = [], [], []
-            for n, t, runs in zip(number, texts, batch.column(2).slice(at, len(texts)).to_pylist(), strict=True):
-                data = (t or "").encode()
-                for r in runs:
-                    pieces.append(data[r["start"]:r["start"] + r["count"] + LENGTH - 1])
-                    owner.append(n)
-                    begins.append(r["start"])
-            piece, start, whole, anchor, _ = _strings(pieces)
-            if not len(piece):
-                continue
-            text, start = np.array(owner)[piece], start + np.array(begins)[piece]
-            order, opens, again = _repeated(text, start, whole, anchor)
-            gone, kept, one = order[again], order[opens], np.ones(len(text), np.int64)
-            yield _batch(ids, [_rows(*_merged(text[gone], start[gone], one[gone]), REPEAT),
-                               _rows(text[kept], start[kept], one[kept], ALONE, anchor[kept], whole[kept])])
+def _runs_of(found: DataFrame, *keys: str) -> DataFrame:
+    """All runs of each document or piece, in order, beside its renamed keys."""
+    return (found.groupBy(*[F.col(k).alias(f"run_{k}") for k in keys])
+            .agg(F.sort_array(F.collect_set(F.struct("start", "count"))).alias("runs")))
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """(doc_id, start, count): runs of strings in ``docs`` (doc_id, text) that also start earlier."""
+    spark, work = docs.sparkSession, run_folder(docs.sparkSession, "repeats")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"key long, part long, doc_id {kind}, start long, count long, state int"
-    same = Window.partitionBy("key", "part").orderBy("doc_id", "start")
+    schema = f"key long, part long, doc_id {kind}, base long, start long, count long, state int"
     anchor = Window.partitionBy("key")
-    runs = (docs.mapInArrow(_find_runs, schema).withColumn("place", F.rank().over(same))
-            .withColumn("mixed", (F.min("part").over(anchor) != F.max("part").over(anchor)) | (F.max("state").over(anchor) == SHARED)))
-    state = (F.when(F.col("state") >= COMPARE, F.col("state")).when(F.col("place") > 1, REPEAT).when(F.col("mixed"), COMPARE))
-    runs = runs.select("doc_id", "start", "count", state.alias("state")).where("state is not null").checkpoint()
-    unsure = (runs.where(F.col("state") == COMPARE).groupBy(F.col("doc_id").alias("run_id"))
-              .agg(F.sort_array(F.collect_list(F.struct("start", "count"))).alias("runs")))
-    strings = (docs.join(unsure, F.col("doc_id").eqNullSafe(F.col("run_id"))).select("doc_id", "text", "runs")
-               .mapInArrow(_find_strings, schema).withColumn("place", F.rank().over(same)))
-    later = strings.where((F.col("state") == REPEAT) | (F.col("place") > 1))
-    return runs.where(F.col("state") == REPEAT).select("doc_id", "start", "count").union(later.select("doc_id", "start", "count"))
+    same = Window.partitionBy("key", "part").orderBy("doc_id", F.col("base") + F.col("start"))
+    state = F.when(F.col("state") >= COMPARE, F.col("state")).when(F.col("place") > 1, REPEAT).when(F.col("mixed"), COMPARE)
+    pieces = docs.select("doc_id", F.lit(0).cast("long").alias("base"), F.col("text").cast("binary").alias("data"))
+    repeats = []
+    for size in ANCHORS:
+        runs = (pieces.mapInArrow(partial(_find_runs, size), schema)
+                .withColumn("mixed", (F.min("part").over(anchor) != F.max("part").over(anchor)) | (F.max("state").over(anchor) == SHARED))
+                .withColumn("place", F.rank().over(same)))
+        runs.select("doc_id", "base", "start", "count", state.alias("state")).where("state is not null").write.parquet(f"{work}/runs-{size}")
+        runs = spark.read.parquet(f"{work}/runs-{size}")
+        repeats.append(runs.where(F.col("state") == REPEAT).select("doc_id", (F.col("base") + F.col("start")).alias("start"), "count"))
+        if size == LENGTH:
+            return reduce(DataFrame.union, repeats)
+        unsure = _runs_of(runs.where(F.col("state") == COMPARE), "doc_id", "base")
+        cut = F.transform("runs", lambda r: F.struct((F.col("base") + r["start"]).alias("base"), F.substring(
+            "data", (r["start"] + 1).cast("int"), (r["count"] + LENGTH - 1).cast("int")).alias("data")))
+        (pieces.join(unsure, F.col("doc_id").eqNullSafe(F.col("run_doc_id")) & (F.col("base") == F.col("run_base")))
+         .select("doc_id", F.explode(cut).alias("piece")).select("doc_id", "piece.*").write.parquet(f"{work}/pieces-{size}"))
+        pieces = spark.read.parquet(f"{work}/pieces-{size}")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,10 +213,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, kept, removed) for every row: the UTF-8 bytes that stay, and the byte spans cut out."""
-    work_root(docs.sparkSession)
     docs = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
-    found = (repeated_strings(docs).groupBy(F.col("doc_id").alias("run_id"))
-             .agg(F.sort_array(F.collect_list(F.struct("start", "count"))).alias("runs")))
+    found = _runs_of(repeated_strings(docs), "doc_id")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("run_id")), "left").select("doc_id", "text", "runs")
+    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("run_doc_id")), "left").select("doc_id", "text", "runs")
             .mapInArrow(_cut, f"doc_id {kind}, kept binary, removed array<struct<start:bigint,end:bigint>>"))
