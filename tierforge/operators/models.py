@@ -34,11 +34,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.columns import first_argmax
 from tierforge.operators import trees as TR
+from tierforge.session import run_folder
 
 # ---------------------------------------------------------------- settings
 
@@ -330,34 +331,22 @@ class CalibratedSVMModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        coefs = json.loads(self.getOrDefault("coefficients"))
-        sigs = json.loads(self.getOrDefault("sigmoids"))
-        x = F.col("_x")
-        folds = []
-        for fc, fs in zip(coefs, sigs):
-            ps = []
-            for cw, (a, b) in zip(fc, fs):
-                m = F.lit(cw[-1])
-                for i, w in enumerate(cw[:-1]):
-                    if w != 0.0:
-                        m = m + F.lit(w) * x[i]
-                ps.append(1.0 / (1.0 + F.exp(F.lit(a) * m + F.lit(b))))
-            total = ps[0]
-            for p in ps[1:]:
-                total = total + p
-            k = len(ps)
-            folds.append([F.when(total == 0, 1.0 / k).otherwise(p / total) for p in ps])
-        k = len(folds[0])
-        probs = F.array(*[sum_cols([f[c] for f in folds]) / len(folds) for c in range(k)])
-        return (df.withColumn("_x", vector_to_array("features")).withColumn("probs", probs).drop("_x")
-                .withColumn("prediction", first_argmax("probs")))
+        folds = list(zip(json.loads(self.getOrDefault("coefficients")), json.loads(self.getOrDefault("sigmoids")), strict=True))
+        k = len(folds[0][0])
+
+        def margin(weights: list[float]) -> Column:
+            terms = F.zip_with("_x", F.lit(weights[:-1]), lambda x, w: x * w)
+            return F.aggregate(terms, F.lit(weights[-1]), lambda total, term: total + term)
 
+        def shares(scores: Column) -> Column:
+            total = F.aggregate(scores, F.lit(0.0), lambda t, s: t + s)
+            return F.transform(scores, lambda s: F.when(total == 0, 1.0 / k).otherwise(s / total))
 
-def sum_cols(cols):
-    out = cols[0]
-    for c in cols[1:]:
-        out = out + c
-    return out
+        scores = F.array(*[F.array(*[1.0 / (1.0 + F.exp(a * margin(w) + b)) for w, (a, b) in zip(ws, curves, strict=True)])
+                           for ws, curves in folds])
+        mean = lambda c: F.aggregate("_shares", F.lit(0.0), lambda t, p: t + p[c]) / len(folds)
+        return (df.withColumn("_x", vector_to_array("features")).withColumn("_shares", F.transform(scores, shares))
+                .withColumn("probs", F.array(*map(mean, range(k)))).drop("_x", "_shares").withColumn("prediction", first_argmax("probs")))
 
 
 def _platt(df: DataFrame, margin: str, target: str) -> tuple[float, float]:
@@ -390,15 +379,20 @@ def fit_calibrated_svm(train: DataFrame, k: int = 4, label: str = "label", weigh
     ``tol`` is the usual stopping tolerance of linear SVM solvers (1e-4);
     at MLlib's default of 1e-6 the non-smooth hinge loss rarely converges,
     so every fit would run all ``max_iter`` iterations, each a Spark job.
+
+    The folds are written to the work folder and every fit reads its own rows:
+    fits that run at the same time then share no cached plan.
     """
     from tierforge.operators.sampling import stratified_folds
-    assigned = stratified_folds(train, folds, seed, label).withColumnRenamed("fold", fold_col).cache()
-    total_w = assigned.agg(F.sum(F.col(weight)) if weight else F.count(F.lit(1))).first()[0]
+    spark, path = train.sparkSession, run_folder(train.sparkSession, "folds")
+    stratified_folds(train, folds, seed, label).withColumnRenamed("fold", fold_col).write.parquet(path)
+    total_w = spark.read.parquet(path).agg(F.sum(F.col(weight)) if weight else F.count(F.lit(1))).first()[0]
     reg = 1.0 / (c * float(total_w) * (folds - 1) / folds)
     jobs = [(f, j) for f in range(1, folds + 1) for j in range(k)]
 
     def fit_one(fj):
         f, j = fj
+        assigned = spark.read.parquet(path)
         fit_rows = assigned.where(F.col(fold_col) != f)
         held = assigned.where(F.col(fold_col) == f)
         d = fit_rows.select("features", (F.col(label) == j).cast("double").alias("_y"),
@@ -412,11 +406,8 @@ def fit_calibrated_svm(train: DataFrame, k: int = 4, label: str = "label", weigh
         scored = scored.select(vector_to_array("rawPrediction")[1].alias("_m"), "_t")
         a, b = _platt(scored, "_m", "_t")
         return f, j, w + [float(m.intercept)], [a, b]
-    try:
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            res = list(pool.map(fit_one, jobs))
-    finally:
-        assigned.unpersist()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        res = list(pool.map(fit_one, jobs))
     coefs = [[None] * k for _ in range(folds)]
     sigs = [[None] * k for _ in range(folds)]
     for f, j, w, ab in res:
