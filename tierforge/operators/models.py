@@ -11,8 +11,7 @@ vector and writes ``probs`` (array<double> in tier order) and ``prediction``
 * Boosted trees are K binary ``GBTClassifier`` fits (one-vs-rest, or
   cumulative ``label > k`` for the ordinal decomposition), fitted in parallel
   threads and stopped by validation loss with a patience window.  The fitted
-  trees become Column expressions (``tree``), so a model can be cut at its
-  best round and scores inside codegen.
+  trees are kept as node lists, so a model can be cut at its best round.
 * Price regression uses ``GBTRegressor`` the same way.
 """
 
