@@ -94,13 +94,13 @@ def _strings(texts: list[bytes], anchor_size: int) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _repeated(text: np.ndarray, start: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order by keys, text and start; in it, which rows open a group, and which come after the group's first place."""
-    order = np.lexsort((start, text, *keys))
+def _repeated(doc: np.ndarray, start: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order by keys, document and start in it; there, which rows open a group, and which come after the group's first place."""
+    order = np.lexsort((start, doc, *keys))
     new = np.ones(len(order), bool)
     new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
     first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    return order, new, (text[order] != text[first]) | (start[order] != start[first])
+    return order, new, (doc[order] != doc[first]) | (start[order] != start[first])
 
 
 def _merged(text: np.ndarray, start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,7 +147,8 @@ def _find_runs(anchor_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             count = np.diff(np.r_[first, len(text)])
             run = _join(whole[first], whole[first + count - 1]) + count.astype(np.uint64)
             text, start, anchor = text[first], start[first], anchor[first]
-            order, opens, again = _repeated(text, start, run, anchor)
+            doc = ids.dictionary_encode("encode").indices.to_numpy()  # ascending, as the ids are in order
+            order, opens, again = _repeated(doc[text], bases[text] + start, run, anchor)
             gone, kept = order[again], order[opens]
             lead = np.r_[True, anchor[kept][1:] != anchor[kept][:-1]]
             several = np.diff(np.r_[np.flatnonzero(lead), len(kept)]) > 1
