@@ -18,10 +18,10 @@ from tierforge.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language (no text, or no letter in it); fill in the language where it is missing."""
+    """Drop documents without text or letters; fill in the language where it is missing and some document has one."""
     model = language.fit_language_model(docs)
-    found = docs.select("*", language.predict_language(F.col("text"), model)["lang_pred"].alias("_found"))
-    known = found.where(F.col("_found") != language.UNKNOWN)
+    found = F.nullif(language.predict_language(F.col("text"), model)["lang_pred"], F.lit(language.UNKNOWN))
+    known = docs.where(F.col("text").rlike(language.LETTER)).withColumn("_found", found)
     return known.select(*[F.coalesce("lang", "_found").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
 
 

@@ -30,6 +30,7 @@ SAMPLE = 6000
 LANDMARKS = 400
 RIDGE = 1e-2
 UNKNOWN = "und"
+LETTER = r"\p{L}"
 #: Texts scored at once: 8 MB of presence values.
 BATCH = 128
 #: Code points hashed at once.
@@ -88,7 +89,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     """Fit on at most ``sample`` rows, the same whatever the partitioning; rows without text or label are passed over."""
     drawn = (labelled.select(labelled[text_col].alias("text"), labelled[lang_col].alias("lang"))
              .where("text is not null and lang is not null").withColumn("draw", F.xxhash64("text"))
-             .where(F.col("text").rlike(r"\p{L}")))
+             .where(F.col("text").rlike(LETTER)))
     size = drawn.count()
     if not size:
         return LanguageModel((), np.zeros((1 << BITS, 0), np.float32))
