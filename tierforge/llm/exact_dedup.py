@@ -9,8 +9,8 @@ ordinary shuffle.  Which digests the first pass names changes only the route,
 never the result.
 
 Of equal texts the row with the largest id stays.  A null text counts as empty.
-Rows that repeat both id and text share one decision.  A null id loses to any
-other id.
+Rows that repeat both id and text share one decision in ``duplicate_groups``;
+``drop_copies`` keeps one of them.  A null id loses to any other id.
 """
 
 from __future__ import annotations
@@ -52,8 +52,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    lost = (duplicate_groups(docs, id_col, text_col).where(~F.col("kept"))
-            .select(F.col("doc_id").alias("lost_id"), F.col("text_sha256").alias("lost_sha256")).distinct())
-    same = docs[id_col].eqNullSafe(lost["lost_id"]) & (text_digest(docs[text_col]) == lost["lost_sha256"])
-    return docs.join(lost, same, "left_anti")
+    """One row of each text, with all its columns: the largest id's, and of rows that repeat it the first read.
+
+    Each task picks among its own rows before the shuffle, so copies of a common text don't meet in one task.
+    """
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text_digest(docs[text_col]).alias("text_sha256"),
+                       docs[id_col].alias("id"), (-F.monotonically_increasing_id()).alias("place"))
+    return rows.groupBy("text_sha256").agg(F.max_by("row", F.struct("id", "place")).alias("row")).select("row.*")

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -104,23 +105,41 @@ def near_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
             .select("a", "b").distinct())
 
 
+def _linked(prints: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(bits, first_id) of the distinct fingerprints, and (bits, root, first_id) of those with links."""
+    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    return distinct, connected(near_pairs(distinct, max_bits)).toDF("bits", "root").join(distinct, "bits")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """(doc_id, bits, component_id) for every row; component_id is the smallest id that links lead to."""
     work_root(docs.sparkSession)
     prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    groups = connected(near_pairs(distinct, max_bits))
-    linked = groups.toDF("bits", "root").join(distinct, "bits")
+    distinct, linked = _linked(prints, max_bits)
     roots = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = (distinct.join(groups.toDF("bits", "root"), "bits", "left").join(roots, "root", "left")
+    members = (distinct.join(linked.select("bits", "root"), "bits", "left").join(roots, "root", "left")
                .select("bits", F.coalesce("component_id", "first_id").alias("component_id")).checkpoint())
     return prints.join(members, "bits").select("doc_id", "bits", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose group holds a smaller id; rows with a null id stay."""
-    lost = (near_duplicate_groups(docs, shingle, max_bits, id_col, text_col).where("doc_id > component_id")
-            .select(F.col("doc_id").alias("lost_id")).distinct())
-    return docs.join(lost, docs[id_col] == lost["lost_id"], "left_anti")
+    """One row of each group, with all its columns: the smallest id's, and of rows that repeat it one; null ids come last.
+
+    Each fingerprint first settles on one row, task by task before the shuffle.  Of linked fingerprints one stays.
+    Fingerprints are taken twice, which is cheaper than to store the texts beside them.
+    """
+    @F.pandas_udf("long")
+    def bits(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_fingerprint(t, shingle) for t in texts], dtype="int64")
+
+    work_root(docs.sparkSession)
+    _, linked = _linked(fingerprints(docs, shingle, id_col, text_col).checkpoint(), max_bits)
+    linked = linked.checkpoint()
+    stay = linked.groupBy("root").agg(F.min_by("bits", F.struct(F.isnull("first_id"), "first_id", "bits")).alias("bits"))
+    lost = linked.join(stay, "bits", "left_anti").select("bits")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), bits(docs[text_col]).alias("bits"),
+                       docs[id_col].alias("id"), F.monotonically_increasing_id().alias("place"))
+    best = rows.groupBy("bits").agg(F.min_by("row", F.struct(F.isnull("id"), "id", "place")).alias("row"))
+    return best.join(lost, "bits", "left_anti").select("row.*")
