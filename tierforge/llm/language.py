@@ -2,8 +2,8 @@
 
 Two texts are alike to the degree that the same character n-grams occur in both
 (a blended spectrum: presence of all lengths from 1 to ``MAX_N``, divided by the
-root of both counts).  A bounded sample of labelled texts gives the landmarks
-(Nyström method): a text is described by its kernel values against them.  Kernel
+root of both counts).  A bounded sample of distinct labelled texts, with an equal
+share for each language, gives the landmarks (Nyström method): a text is described by its kernel values against them.  Kernel
 ridge regression then fits one scorer per language, one against the rest.
 
 Whole texts are read in training and prediction.  N-grams are hashed to
@@ -15,6 +15,7 @@ A null text, or one without a letter, has no language: ``und`` with score 0.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 MAX_N = 4
 BITS = 14
-#: Labelled texts drawn for the fit, at most; the bound on what the driver gathers (2 KB each).
+#: Labelled texts in the fit, and landmarks among them.  Each language has at most an equal share of both, and at
+#: least one text.  The driver gathers up to half as many texts again and 20 per language (2 KB each).
 SAMPLE = 6000
 LANDMARKS = 400
 RIDGE = 1e-2
@@ -86,23 +88,36 @@ def _rows(packed: list[bytes]) -> np.ndarray:
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE,
                        landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-    """Fit on at most ``sample`` rows, the same whatever the partitioning; rows without text or label are passed over."""
+    """Fit on distinct pairs of text and label, the same whatever the partitioning; rows without either are passed over.
+
+    Each of n languages gives at most ``sample / n`` texts and ``landmarks / n`` landmarks, but at least one.
+    """
     drawn = (labelled.select(labelled[text_col].alias("text"), labelled[lang_col].alias("lang"))
              .where("text is not null and lang is not null").withColumn("draw", F.xxhash64("text"))
              .where(F.col("text").rlike(LETTER)))
-    size = drawn.count()
-    if not size:
+    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("size")).collect()
+    if not sizes:
         return LanguageModel((), np.zeros((1 << BITS, 0), np.float32))
-    share = min(1.0, 1.2 * sample / size)  # a first cut by hash, so that few whole texts are sorted
-    drawn = drawn.where(F.pmod("draw", F.lit(1 << 30)) < int(share * (1 << 30)))
+    each, marks_each = max(sample // len(sizes), 1), max(landmarks // len(sizes), 1)
+    # a first cut by hash, so that few whole texts are moved; wide enough for the error of the estimated sizes
+    cuts = [(r.lang, int(min(1.0, (1.5 * each + 20) / max(r.size, 1)) * (1 << 40))) for r in sizes]
+    cuts = labelled.sparkSession.createDataFrame(cuts, "lang string, cut long")
+    drawn = (drawn.join(F.broadcast(cuts), "lang").where(F.pmod("draw", F.lit(1 << 40)) < F.col("cut"))
+             .dropDuplicates(["lang", "draw"]))
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: np.packbits(presence(t)).tobytes())
 
-    rows = (drawn.select("lang", "draw", packed("text").alias("seen")).orderBy("draw", "lang").limit(sample)).collect()
-    languages = tuple(sorted({r.lang for r in rows}))
-    marks = _rows([r.seen for r in rows[:landmarks]])
+    taken, rows, marks = Counter(), [], []
+    for r in sorted(drawn.select("lang", "draw", packed("text").alias("seen")).collect(), key=lambda r: (r.draw, r.lang)):
+        if taken[r.lang] < each:
+            rows.append(r)
+        if taken[r.lang] < marks_each:
+            marks.append(r.seen)
+        taken[r.lang] += 1
+    languages = tuple(sorted(taken))
+    marks = _rows(marks)
     among = marks @ marks.T
     values, vectors = np.linalg.eigh(among.astype(np.float64))
     keep = values > 1e-6 * values.max()
