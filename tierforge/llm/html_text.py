@@ -35,6 +35,10 @@ SKIPPED = frozenset("aside button canvas dialog footer form head iframe menu nav
 SKIPPED_WORDS = re.compile(r"(?:^|[\s_-])(?:ads?|advert|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|"
                            r"disqus|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|social|"
                            r"sponsored?|subscribe|widget)(?:$|[\s_-])", re.I)
+#: Words that make a class tell of a block's state, topic or neighbours ("has-sidebar"), not of what it is.
+MODIFIERS = re.compile(r"(?:^|[_-])(?:has|no|not|with|without|hide|show|category|tag|open|opened|closed|enabled|disabled)(?:$|[_-])", re.I)
+#: Elements that leave an open head open; any other ends it.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Elements that an open paragraph can't hold, so that they end it.
 ENDS_PARAGRAPH = frozenset("address article blockquote center details div dl fieldset figure h1 h2 h3 h4 h5 h6 header hr main ol p "
                            "pre section table ul".split())
@@ -54,6 +58,12 @@ class Block:
         self.density = self.sum = 0.0
 
 
+def _marked(words: str) -> bool:
+    """Whether a class, id or role names a block that is no part of the article; "--" begins a modifier."""
+    return bool(SKIPPED_WORDS.search(words)) and any(
+        SKIPPED_WORDS.search(name) and not MODIFIERS.search(name) for name in (w.split("--")[0] for w in words.split()))
+
+
 class PageTree(HTMLParser):
     """Builds the tree of blocks; ``links`` counts link texts as they are read."""
 
@@ -64,6 +74,10 @@ class PageTree(HTMLParser):
         self.in_link = False
 
     def handle_starttag(self, tag, attrs):
+        if self.skip and self.skip[0] == "head" and (tag == "body" or len(self.skip) == 1 and tag not in IN_HEAD):
+            self.skip = []
+        if tag == "main" and self.skip and SKIPPED.isdisjoint(self.skip):
+            self._keep_skipped()
         if self.skip:
             if tag not in VOID:
                 self.skip.append(tag)
@@ -81,7 +95,7 @@ class PageTree(HTMLParser):
         if tag in SIBLINGS:
             self._close(SIBLINGS[tag], {"ul", "ol", "dl", "table", "select"})
         words = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        if tag in SKIPPED or SKIPPED_WORDS.search(words) or (tag == "header" and not self._within("article", "main")):
+        if tag in SKIPPED or (tag != "main" and _marked(words)) or (tag == "header" and not self._within("article", "main")):
             if tag not in VOID:
                 self.skip.append(tag)
             return
@@ -102,6 +116,8 @@ class PageTree(HTMLParser):
             self._close({tag}, set())
 
     def handle_data(self, data):
+        if self.skip == ["head"] and data.strip():
+            self.skip = []
         if not self.skip:
             self.at.parts.append(data)
             if self.in_link:
@@ -111,6 +127,15 @@ class PageTree(HTMLParser):
         """Line numbers, which the base class would count here, are not used."""
         return j
 
+    def _keep_skipped(self) -> None:
+        """Go on inside the open elements that were left out: they hold the page's main part."""
+        for tag in self.skip:
+            if tag not in INLINE:
+                block = Block(tag, self.at)
+                self.at.parts.append(block)
+                self.at = block
+        self.skip = []
+
     def _within(self, *tags: str) -> bool:
         block = self.at
         while block:
