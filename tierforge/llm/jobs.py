@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierforge.llm import bpe, exact_dedup, html_text, language, packing, repeats, secret_scan, simhash, topk, url_rules
+from tierforge.llm import (bpe, centroids, exact_dedup, fill_middle, html_text, language, packing, quality, repeats, secret_scan,
+                           simhash, topk, url_rules)
 from tierforge.session import run_folder
 from tierforge.sources.tables import read_table
 
@@ -20,6 +21,7 @@ URL_RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block",
 NEIGHBOURS = 5
 QUERY_STEP = 50
 SHINGLE, MAX_BITS = 3, 2
+CLUSTERS, CLUSTER_ROUNDS, DIMENSIONS = 40, 5, 64
 
 
 def _spans(findings: Column) -> Column:
@@ -95,3 +97,33 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_language_model(docs.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), language.predict_language(F.col("text"), model).alias("found"))
             .select("doc_id", "held_out", "found.*"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labelled ones."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality.fit_quality_model(docs, labels.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= quality.CUT).cast("int")))
+
+
+def middle_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    made = fill_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    restored = fill_middle.restore_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, components in 256ths, with its distance and the spread of its cluster and of all."""
+    found, middles = centroids.cluster_vectors(read_table(spark, folder, "embeddings"), CLUSTERS, CLUSTER_ROUNDS, DIMENSIONS, scale=256)
+    path = run_folder(spark, "clusters")
+    found.write.parquet(path)
+    found = spark.read.parquet(path)
+    spread = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    facts = [(c, spread[c], sum(spread.values()), digest) for c, digest in enumerate(centroids.centroid_digests(middles)) if c in spread]
+    per_cluster = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return (found.join(F.broadcast(per_cluster), "cluster")
+            .select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
