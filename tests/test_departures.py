@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierforge.operators import metrics as M
 from tierforge.operators import sampling as S
-from tierforge.operators.models import stopping_point
+from tierforge.operators.boosting import stopping_point
 from tierforge.operators.requests import validate_payloads
 from tierforge.plans import layers, scoring
 from tierforge.session import run_folder

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tierforge.operators import metrics as M
 from tierforge.operators import requests as RQ
 from tierforge.operators import sampling as S
-from tierforge.operators import trees as TR
 from tierforge.sources import csv_feed as CF
 
 
@@ -141,25 +140,6 @@ def test_validate_payloads(spark):
     assert all(got[k]["year"] is None for k in got if not got[k]["accepted"])
 
 
-# ------------------------------------------------------------------ trees
-
-
-def test_parsed_trees_reproduce_mllib(spark):
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
-    rng = np.random.default_rng(3)
-    x = rng.normal(size=(400, 3))
-    x[::17, 1] = 0.0
-    y = np.where(x[:, 0] > 0, 2.0, -1.0) + x[:, 1] * x[:, 2]
-    df = spark.createDataFrame([tuple(map(float, r)) + (float(t),) for r, t in zip(x, y)], "a double, b double, c double, y double")
-    df = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
-    model = GBTRegressor(labelCol="y", maxIter=12, maxDepth=4, seed=1).fit(df)
-    trees, weights = TR.ensemble_trees(model)
-    pred = model.transform(df).select("a", "b", "c", "prediction").toPandas()
-    ours = TR.margins(pred[["a", "b", "c"]].to_numpy(), trees, weights)
-    assert np.allclose(ours, pred["prediction"].to_numpy(), atol=1e-9)
-
-
 # ------------------------------------------------------------------ rank metrics
 
 

@@ -8,65 +8,32 @@ vector and writes ``probs`` (array<double> in tier order) and ``prediction``
   MLlib estimators with balanced ``weightCol``.
 * The linear SVM is K one-vs-rest ``LinearSVC`` fits whose margins are
   turned into probabilities by per-class sigmoids fitted on held-out folds.
-* Boosted trees are K binary ``GBTClassifier`` fits (one-vs-rest, or
-  cumulative ``label > k`` for the ordinal decomposition), fitted in parallel
-  threads and stopped by validation loss with a patience window.  The fitted
-  trees are kept as node lists, so a model can be cut at its best round.
-* Price regression uses ``GBTRegressor`` the same way.
+* Boosted trees come from ``boosting``.
 """
 
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Model, PipelineModel, Transformer
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
-                                       LogisticRegression, RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.columns import first_argmax
-from tierforge.operators import trees as TR
+from tierforge.operators.boosting import BoostResult, BoostSettings, fit_boosted
 from tierforge.session import run_folder
 
 # ---------------------------------------------------------------- settings
 
 
-@dataclass(frozen=True)
-class BoostSettings:
-    """Boosting settings, named as in common gradient-boosting libraries."""
-
-    max_depth: int = 4
-    learning_rate: float = 0.05
-    n_estimators: int = 500
-    subsample: float = 0.7
-    colsample: float = 0.6
-    min_child_weight: float = 7.0
-    patience: int = 30
-    max_bins: int = 32
-    min_info_gain: float = 0.0
-    min_weight_fraction: float = 0.0
-    first_budget: int = 120
-
-    def classifier(self, rounds: int, seed: int) -> dict:
-        return dict(maxDepth=self.max_depth, stepSize=self.learning_rate, maxIter=rounds,
-                    subsamplingRate=self.subsample, featureSubsetStrategy=str(self.colsample),
-                    minInstancesPerNode=max(1, int(round(self.min_child_weight))), maxBins=self.max_bins,
-                    minInfoGain=self.min_info_gain, minWeightFractionPerNode=self.min_weight_fraction, seed=seed)
-
-
-BASE_BOOST = BoostSettings()
+BASE_BOOST = BoostSettings(first_budget=300)
 TUNED_BOOST = BoostSettings(max_depth=8, learning_rate=0.15, n_estimators=3000, subsample=0.8,
                             colsample=0.8, min_child_weight=1.0, patience=50, first_budget=100)
 
@@ -89,231 +56,13 @@ class ProbabilityToArray(Transformer, DefaultParamsReadable, DefaultParamsWritab
                 .withColumn("prediction", first_argmax("probs")))
 
 
-# ---------------------------------------------------------------- boosted trees
-
-
-class BoostedTreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """K binary tree ensembles combined into tier probabilities (or a regressed value)."""
-
-    kind = Param(Params._dummy(), "kind", "ovr, ordinal or regression", typeConverter=TypeConverters.toString)
-    ensembles = Param(Params._dummy(), "ensembles", "JSON list of {trees, weights, rounds}",
-                      typeConverter=TypeConverters.toString)
-    numClasses = Param(Params._dummy(), "numClasses", "tiers", typeConverter=TypeConverters.toInt)
-    target = Param(Params._dummy(), "target", "regression target: raw or log", typeConverter=TypeConverters.toString)
-    edges = Param(Params._dummy(), "edges", "tier edges for regression", typeConverter=TypeConverters.toListFloat)
-    importances = Param(Params._dummy(), "importances", "feature importances", typeConverter=TypeConverters.toListFloat)
-
-    @keyword_only
-    def __init__(self, kind="ovr", ensembles="[]", numClasses=4, target="raw", edges=None, importances=None):
-        super().__init__()
-        self._setDefault(target="raw", edges=[], importances=[])
-        self._set(**self._input_kwargs)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        kind, k = self.getOrDefault("kind"), self.getOrDefault("numClasses")
-        ens = json.loads(self.getOrDefault("ensembles"))
-        log_target = self.getOrDefault("target") == "log"
-        edges = np.asarray(self.getOrDefault("edges"), dtype=float)
-
-        @F.pandas_udf("array<double>")
-        def score(xs: pd.Series) -> pd.Series:
-            if len(xs) == 0:
-                return pd.Series([], dtype=object)
-            x = np.vstack(xs.to_numpy())
-            m = np.stack([TR.margins(x, e["trees"], e["weights"], e["rounds"]) for e in ens], axis=-1)
-            return pd.Series(list(combine_margins(m, kind, k, log_target, edges)))
-
-        out = df.withColumn("probs", score(vector_to_array("features")))
-        if kind == "regression":
-            out = out.withColumn("estimate", F.col("probs")[k]).withColumn("probs", F.slice("probs", 1, k))
-        return out.withColumn("prediction", first_argmax("probs"))
-
-
-def combine_margins(m: np.ndarray, kind: str, k: int, log_target: bool = False,
-                    edges: np.ndarray | None = None) -> np.ndarray:
-    """Class probabilities from ensemble margins (last axis); regression appends the estimate."""
-    if kind == "regression":
-        value = m[..., 0]
-        if log_target:
-            value = np.expm1(value)
-        tier = (value[..., None] > np.asarray(edges)).sum(axis=-1)
-        onehot = (tier[..., None] == np.arange(k)).astype(float)
-        return np.concatenate([onehot, value[..., None]], axis=-1)
-    s = 1.0 / (1.0 + np.exp(-2.0 * m))
-    if kind == "ovr":
-        return s / s.sum(axis=-1, keepdims=True)
-    left = np.concatenate([np.ones_like(s[..., :1]), s], axis=-1)
-    right = np.concatenate([s, np.zeros_like(s[..., :1])], axis=-1)
-    raw = np.clip(left - right, 0.0, None)
-    tot = raw.sum(axis=-1, keepdims=True)
-    return np.where(tot > 0, raw / np.where(tot > 0, tot, 1.0), 1.0 / k)
-
-
-@dataclass
-class BoostResult:
-    model: BoostedTreesModel
-    curve: list  # (round, val_loss) for rounds trained
-    best_round: int
-    rounds_trained: int
-    stopped: bool
-    sub_best: list = field(default_factory=list)
-
-
-def _targets(kind: str, k: int, label: str, target_col: str | None):
-    y = F.col(label)
-    if kind == "ovr":
-        return [(y == j).cast("double") for j in range(k)]
-    if kind == "ordinal":
-        return [(y > j).cast("double") for j in range(k - 1)]
-    return [F.col(target_col).cast("double")]
-
-
-def _fit_ensembles(train: DataFrame, kind: str, targets, settings: BoostSettings, rounds: int,
-                   weight: str | None, seed: int):
-    def one(i_t):
-        i, t = i_t
-        d = train.select("features", t.alias("_y"), *([F.col(weight)] if weight else []))
-        params = settings.classifier(rounds, seed + i)
-        if kind == "regression":
-            params.pop("featureSubsetStrategy", None)
-            est = GBTRegressor(labelCol="_y", lossType="squared", **params)
-        else:
-            est = GBTClassifier(labelCol="_y", lossType="logistic", **params)
-        if weight:
-            est = est.setWeightCol(weight)
-        m = est.fit(d)
-        trees, weights = TR.ensemble_trees(m)
-        return trees, weights, m
-    with ThreadPoolExecutor(max_workers=min(4, len(targets))) as pool:
-        return list(pool.map(one, list(enumerate(targets))))
-
-
-def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int]:
-    """(best round, last round trained), from 1: training ends once the loss has not improved for ``patience`` rounds."""
-    best, least = 0, math.inf
-    for r, loss in enumerate(losses, 1):
-        if loss < least:
-            best, least = r, loss
-        if r - best == patience:
-            return best, r
-    return best, len(losses)
-
-
-def _val_frame(val: DataFrame, label: str, target_col: str | None) -> DataFrame:
-    y = F.col(target_col) if target_col else F.col(label)
-    return val.select(vector_to_array("features").alias("_x"), y.cast("double").alias("_y"))
-
-
-def _loss_table(val: DataFrame, fitted, kind: str, k: int, hold: list[int] | None) -> pd.DataFrame:
-    """Per-round sums of the joint loss (ens = -1) and of each ensemble's own loss.
-
-    Each Arrow batch of validation rows evaluates every tree once, takes
-    cumulative margins along the rounds, and emits one small row per
-    (round, ensemble); only those partial sums are shuffled.
-    """
-    ens = [(t, w) for t, w, _ in fitted]
-    n_ens = len(ens)
-
-    def per_batch(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.vstack(pdf["_x"].to_numpy())
-            y = pdf["_y"].to_numpy()
-            cums = []
-            for j, (trees, weights) in enumerate(ens):
-                c = np.cumsum(TR.tree_outputs(x, trees) * np.asarray(weights)[None, :], axis=1)
-                if hold is not None and hold[j] < c.shape[1]:
-                    c[:, hold[j]:] = c[:, hold[j] - 1:hold[j]] if hold[j] > 0 else 0.0
-                cums.append(c)
-            m = np.stack(cums, axis=-1)  # rows, rounds, ensembles
-            rounds = m.shape[1]
-            if kind == "regression":
-                own = ((m[:, :, 0] - y[:, None]) ** 2).sum(axis=0)
-                joint, owns = own, [own]
-            else:
-                s = 1.0 / (1.0 + np.exp(-2.0 * m))
-                owns = []
-                for j in range(n_ens):
-                    tj = (y == j) if kind == "ovr" else (y > j)
-                    pj = np.clip(s[:, :, j], 1e-15, 1 - 1e-15)
-                    owns.append(-(np.where(tj[:, None], np.log(pj), np.log(1 - pj))).sum(axis=0))
-                p = combine_margins(m, kind, k)
-                yi = y.astype(int)
-                py = np.take_along_axis(p, np.repeat(yi[:, None, None], rounds, axis=1), axis=-1)[:, :, 0]
-                joint = -np.log(np.clip(py, 1e-15, None)).sum(axis=0)
-            n = len(pdf)
-            rows = []
-            for r in range(rounds):
-                rows.append((r + 1, -1, float(joint[r]), n))
-                for j in range(n_ens):
-                    rows.append((r + 1, j, float(owns[j][r]), n))
-            yield pd.DataFrame(rows, columns=["round", "ens", "loss", "n"])
-
-    out = val.mapInPandas(per_batch, "round int, ens int, loss double, n long")
-    agg = out.groupBy("round", "ens").agg(F.sum("loss").alias("loss"), F.sum("n").alias("n")).toPandas()
-    agg["mean"] = agg["loss"] / agg["n"]
-    return agg
-
-
-def fit_boosted(train: DataFrame, val: DataFrame | None, kind: str = "ovr",
-                settings: BoostSettings = BASE_BOOST, k: int = 4, label: str = "label",
-                weight: str | None = "weight", target_col: str | None = None, target: str = "raw",
-                edges: Sequence[float] = (), early_stopping: bool = True, seed: int = 42,
-                round_budget: int | None = None, first_budget: int | None = None) -> BoostResult:
-    """Fit K binary ensembles with patience-based early stopping on validation loss.
-
-    The binary fits run with a round budget.  The patience rule is then read off
-    the loss curve; if it has not ended training within the budget, the budget
-    doubles and the fits are redone.  The same seeds repeat the leading trees, so
-    the budget never decides the model.  It keeps each ensemble's best round.
-    """
-    targets = _targets(kind, k, label, target_col)
-    cap = round_budget or settings.n_estimators
-    patience = settings.patience
-    if not early_stopping or val is None:
-        fitted = _fit_ensembles(train, kind, targets, settings, cap, weight, seed)
-        hold = [cap] * len(fitted)
-        curve, best, trained, stopped, sub_best = [], cap, cap, False, [cap] * len(fitted)
-        if val is not None:
-            lt = _loss_table(_val_frame(val, label, target_col), fitted, kind, k, None)
-            j = lt[lt.ens == -1].sort_values("round")
-            curve = list(zip(j["round"].astype(int), j["mean"]))
-    else:
-        budget = min(cap, first_budget or settings.first_budget)
-        vf = _val_frame(val, label, target_col).cache()
-        while True:
-            fitted = _fit_ensembles(train, kind, targets, settings, budget, weight, seed)
-            lt = _loss_table(vf, fitted, kind, k, None)
-            if kind == "ovr":
-                ends = [stopping_point(lt[lt.ens == -1].sort_values("round")["mean"].tolist(), patience)] * len(fitted)
-            else:
-                ends = [stopping_point(lt[lt.ens == e].sort_values("round")["mean"].tolist(), patience) for e in range(len(fitted))]
-            sub_best, hold = [b for b, _ in ends], [r for _, r in ends]
-            if all(r - b == patience for b, r in ends) or budget >= cap:
-                break
-            budget = min(cap, budget * 2)
-        trained = max(hold)
-        best = max(sub_best)
-        stopped = trained < cap
-        if kind == "ovr":
-            j = lt[lt.ens == -1].sort_values("round")
-        else:
-            lt = _loss_table(vf, fitted, kind, k, hold)
-            j = lt[lt.ens == -1].sort_values("round")
-        vf.unpersist()
-        curve = [(int(r), float(v)) for r, v in zip(j["round"], j["mean"]) if r <= trained]
-        hold = sub_best
-    ens = [{"trees": t[:h], "weights": w[:h], "rounds": h} for (t, w, _), h in zip(fitted, hold)]
-    imps = np.mean([np.mean([t.featureImportances.toArray() for t in m.trees[:h]], axis=0) for (_, _, m), h in zip(fitted, hold)], axis=0)
-    imps = (imps / imps.sum()).tolist() if imps.sum() > 0 else imps.tolist()
-    model = BoostedTreesModel(kind=kind, ensembles=json.dumps(ens), numClasses=k, target=target,
-                              edges=list(edges), importances=imps)
-    return BoostResult(model, [(int(r), float(v)) for r, v in curve], int(best), int(trained),
-                       bool(stopped), [int(b) for b in sub_best])
+# ---------------------------------------------------------------- calibrated linear SVM
 
 
-# ---------------------------------------------------------------- calibrated linear SVM
+def svm_margin(x: Column, weights: list[float]) -> Column:
+    """The margin of a feature array under the weights, the last of which is the intercept."""
+    terms = F.zip_with(x, F.lit(weights[:-1]), lambda v, w: v * w)
+    return F.aggregate(terms, F.lit(weights[-1]), lambda total, term: total + term)
 
 
 class CalibratedSVMModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -333,15 +82,11 @@ class CalibratedSVMModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         folds = list(zip(json.loads(self.getOrDefault("coefficients")), json.loads(self.getOrDefault("sigmoids")), strict=True))
         k = len(folds[0][0])
 
-        def margin(weights: list[float]) -> Column:
-            terms = F.zip_with("_x", F.lit(weights[:-1]), lambda x, w: x * w)
-            return F.aggregate(terms, F.lit(weights[-1]), lambda total, term: total + term)
-
         def shares(scores: Column) -> Column:
             total = F.aggregate(scores, F.lit(0.0), lambda t, s: t + s)
             return F.transform(scores, lambda s: F.when(total == 0, 1.0 / k).otherwise(s / total))
 
-        scores = F.array(*[F.array(*[1.0 / (1.0 + F.exp(a * margin(w) + b)) for w, (a, b) in zip(ws, curves, strict=True)])
+        scores = F.array(*[F.array(*[1.0 / (1.0 + F.exp(a * svm_margin(F.col("_x"), w) + b)) for w, (a, b) in zip(ws, curves, strict=True)])
                            for ws, curves in folds])
         mean = lambda c: F.aggregate("_shares", F.lit(0.0), lambda t, p: t + p[c]) / len(folds)
         return (df.withColumn("_x", vector_to_array("features")).withColumn("_shares", F.transform(scores, shares))
@@ -380,7 +125,9 @@ def fit_calibrated_svm(train: DataFrame, k: int = 4, label: str = "label", weigh
     so every fit would run all ``max_iter`` iterations, each a Spark job.
 
     The folds are written to the work folder and every fit reads its own rows:
-    fits that run at the same time then share no cached plan.
+    fits that run at the same time then share no cached plan.  Held-out margins
+    are computed from the coefficients: a fitted ``LinearSVCModel`` keeps its
+    session, and can't be sent to tasks once that session has used ``observe``.
     """
     from tierforge.operators.sampling import stratified_folds
     spark, path = train.sparkSession, run_folder(train.sparkSession, "folds")
@@ -401,10 +148,10 @@ def fit_calibrated_svm(train: DataFrame, k: int = 4, label: str = "label", weigh
             svc = svc.setWeightCol(weight)
         m = svc.fit(d)
         w = m.coefficients.toArray().tolist()
-        scored = m.transform(held.select("features", (F.col(label) == j).cast("double").alias("_t")))
-        scored = scored.select(vector_to_array("rawPrediction")[1].alias("_m"), "_t")
+        w.append(float(m.intercept))
+        scored = held.select(svm_margin(vector_to_array("features"), w).alias("_m"), (F.col(label) == j).cast("double").alias("_t"))
         a, b = _platt(scored, "_m", "_t")
-        return f, j, w + [float(m.intercept)], [a, b]
+        return f, j, w, [a, b]
     with ThreadPoolExecutor(max_workers=4) as pool:
         res = list(pool.map(fit_one, jobs))
     coefs = [[None] * k for _ in range(folds)]
@@ -443,10 +190,10 @@ def fit_model(name: str, train: DataFrame, val: DataFrame | None, k: int = 4, we
         return FitResult(name, fit_calibrated_svm(train, k, label, wc, seed=seed))
     elif name.startswith("xgboost"):
         settings = TUNED_BOOST if name.endswith("tuned") else BASE_BOOST
-        kind = "ordinal" if "ordinal" in name else "ovr"
+        kind = "ordinal" if "ordinal" in name else "tiers"
         res = fit_boosted(train, val, kind, settings, k, label, wc, early_stopping=early_stopping,
                           seed=seed, round_budget=round_budget)
-        return FitResult(name, res.model, res, res.model.getOrDefault("importances"))
+        return FitResult(name, res.model, res, res.importances)
     else:
         raise KeyError(f"unknown model {name!r}")
     if wc:
@@ -460,7 +207,7 @@ def fit_model(name: str, train: DataFrame, val: DataFrame | None, k: int = 4, we
 
 def load_model(path: str) -> Model:
     """Load a saved classifier stage or pipeline."""
-    for cls in (PipelineModel, BoostedTreesModel, CalibratedSVMModel):
+    for cls in (PipelineModel, CalibratedSVMModel):
         try:
             return cls.load(path)
         except Exception:  # the saved class differs; try the next

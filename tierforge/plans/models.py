@@ -37,8 +37,8 @@ def _predict(model, df: DataFrame, name: str) -> DataFrame:
     return model.transform(df).select(F.lit(name).alias("model"), "split", *PRED_COLS)
 
 
-def fit_all(prep: Prepared, out: str, names=MD.MODEL_NAMES, seed: int = SEED, workers: int = 3) -> dict[str, MD.FitResult]:
-    """Fit the models, a few at a time, and save each with its predictions as it finishes."""
+def fit_all(prep: Prepared, out: str, names=MD.MODEL_NAMES, seed: int = SEED, workers: int = 8) -> dict[str, MD.FitResult]:
+    """Fit the models, up to ``workers`` at a time, and save each with its predictions as it finishes."""
     def one(name: str) -> tuple[str, MD.FitResult]:
         fit = MD.fit_model(name, prep.train, prep.val, seed=seed)
         fit.model.write().overwrite().save(f"{out}/models/{name}")
@@ -100,7 +100,6 @@ def train_run(spark: SparkSession, folder: str) -> str:
         "importances": {n: r.importances for n, r in fits.items() if r.importances is not None},
         "boosting": {n: {"curve": r.boost.curve, "best_round": r.boost.best_round,
                          "rounds_trained": r.boost.rounds_trained, "stopped": r.boost.stopped,
-                         "sub_best": r.boost.sub_best,
                          "cap": (MD.TUNED_BOOST if n.endswith("tuned") else MD.BASE_BOOST).n_estimators}
                      for n, r in fits.items() if r.boost is not None},
         "test": [row.asDict() for row in ranked_summary(stored.where(F.col("split") == "test")).collect()],
@@ -211,13 +210,15 @@ def ordinal_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return _single(spark, folder, "xgboost_ordinal")
 
 
+def fit_price_tiers(prep: Prepared, target: str) -> PipelineModel:
+    """Boosted regression of the price, ``raw`` or ``log``, binned into tiers."""
+    value = F.log1p("price") if target == "log" else F.col("price")
+    train, val = (df.withColumn("_target", value) for df in (prep.train, prep.val))
+    return MD.fit_boosted(train, val, "regression", MD.BASE_BOOST, weight=None, target="_target", log_target=target == "log",
+                          edges=DEFAULT_SPEC.tier_edges).model
+
+
 def regress_then_bin(spark: SparkSession, folder: str, target: str = "log") -> DataFrame:
     prep = prepare(labelled_gold(spark, folder, keep_price=True), keep=("price",))
-    col = "_target"
-    expr = F.log1p("price") if target == "log" else F.col("price")
-    tr, va = prep.train.withColumn(col, expr), prep.val.withColumn(col, expr)
-    res = MD.fit_boosted(tr, va, "regression", MD.BASE_BOOST, 4, weight=None, target_col=col,
-                         target=target, edges=DEFAULT_SPEC.tier_edges)
-    out = res.model.transform(prep.test).select("id", "label", "prediction",
-                                                F.col("probs").alias("probability"))
+    out = fit_price_tiers(prep, target).transform(prep.test).select("id", "label", "prediction", F.col("probs").alias("probability"))
     return _materialise(spark, out, "single-regress")
