@@ -33,7 +33,7 @@ def log_loss(scored) -> float:
     return -np.mean([np.log(max(r.probs[r.label], 1e-15)) for r in scored.collect()])
 
 
-@pytest.mark.parametrize("kind", ["tiers", "ordinal"])
+@pytest.mark.parametrize("kind", ["tiers", "joint", "ordinal"])
 def test_boosted_tiers(spark, rows, kind, monkeypatch):
     monkeypatch.setattr(B, "BLOCK", 5)
     fit = B.fit_boosted(*rows, kind, SETTINGS)
@@ -42,7 +42,7 @@ def test_boosted_tiers(spark, rows, kind, monkeypatch):
     assert scored.where("label = prediction").count() > 1.3 * rows[1].groupBy("label").count().agg(F.max("count")).first()[0]
     assert len(fit.curve) == fit.rounds_trained <= 12 and fit.best_round <= fit.rounds_trained
     assert np.isclose(sum(fit.importances), 1) and len(fit.importances) == 3
-    if kind == "tiers":
+    if kind != "ordinal":
         assert np.isclose(log_loss(scored), dict(fit.curve)[fit.best_round]) and min(x for _, x in fit.curve) == dict(fit.curve)[fit.best_round]
     path = run_folder(spark, "test")
     fit.model.save(path)
@@ -51,10 +51,11 @@ def test_boosted_tiers(spark, rows, kind, monkeypatch):
     assert again.transform(rows[1]).select("id", "probs").exceptAll(scored.select("id", "probs")).isEmpty()
 
 
-def test_validation_loss_is_that_of_a_model_with_so_many_rounds(rows):
-    curve = dict(B.fit_boosted(*rows, "tiers", SETTINGS).curve)
+@pytest.mark.parametrize("kind", ["tiers", "joint"])
+def test_validation_loss_is_that_of_a_model_with_so_many_rounds(rows, kind):
+    curve = dict(B.fit_boosted(*rows, kind, SETTINGS).curve)
     for rounds in (1, 4):
-        model = B.fit_boosted(rows[0], None, "tiers", SETTINGS, round_budget=rounds).model
+        model = B.fit_boosted(rows[0], None, kind, SETTINGS, round_budget=rounds).model
         assert np.isclose(log_loss(model.transform(rows[1])), curve[rounds])
 
 

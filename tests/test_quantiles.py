@@ -1,4 +1,4 @@
-"""Exact quantiles by bracket narrowing equal Spark's own exact percentile."""
+"""Exact quantiles by narrowing intervals equal Spark's own exact percentile."""
 
 from __future__ import annotations
 
@@ -33,8 +33,8 @@ def test_matches_spark_percentile(spark):
         rows.append((a, b, c, None))
     df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(7)
     probs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.999]
-    # Small thresholds force the narrowing passes on this small input.
-    got = exact_quantiles(df, ["a", "b", "c", "d"], probs, buckets=16, collect_rows=50, few_rows=20)
+    # Coarse approximations take several passes on this small input.
+    got = exact_quantiles(df, ["a", "b", "c", "d"], probs, accuracy=20, few=20)
     want = df.agg(*[F.percentile(c, F.array(*[F.lit(p) for p in probs])).alias(c)
                     for c in ["a", "b", "c", "d"]]).first()
     for c in ["a", "b", "c"]:
@@ -45,6 +45,12 @@ def test_matches_spark_percentile(spark):
 
 def test_single_value_and_two_rows(spark):
     df = spark.createDataFrame([(1.5, 2.0), (1.5, 4.0)], "a double, b double")
-    got = exact_quantiles(df, ["a", "b"], [0.5, 0.25], collect_rows=0, few_rows=0)
+    got = exact_quantiles(df, ["a", "b"], [0.5, 0.25], few=1)
     assert got["a"] == [1.5, 1.5]
     assert got["b"] == [3.0, 2.5]
+
+
+def test_infinite_values(spark):
+    values = [float("-inf")] * 3 + [1.0, 2.0, 3.0] + [float("inf")] * 2
+    got = exact_quantiles(spark.createDataFrame([(v,) for v in values], "a double"), ["a"], [0.0, 3 / 7, 5 / 7, 1.0], accuracy=20, few=1)
+    assert got["a"] == [float("-inf"), 1.0, 3.0, float("inf")]

@@ -1,10 +1,12 @@
 """Boosted trees for ordered tiers, fitted and scored by MLlib.
 
-Three kinds of model give tier probabilities:
+Four kinds of model give tier probabilities:
 
-* ``tiers``: one ensemble answers "is the tier k?" for every listing and tier; the
-  tier is one more feature, so a tree serves all tiers at once.  The four answers
-  are scaled to sum 1.
+* ``tiers``: one ensemble per k answers "is the tier k?"; the answers are scaled to
+  sum 1.
+* ``joint``: a single ensemble answers that for every listing and tier.  The tier is
+  one more feature, so a tree serves all tiers at once.  This suits deep trees, which
+  have splits to spare, and takes a quarter of the trees per round.
 * ``ordinal``: one ensemble per k answers "is the tier above k?"; neighbouring
   answers are subtracted.
 * ``regression``: one ensemble estimates the price, raw or log, and tier edges bin it.
@@ -101,7 +103,7 @@ class TierQuestions(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 class MarginsToTiers(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Margins of the ensembles to ``probs`` and the first most probable tier."""
 
-    kind = Param(Params._dummy(), "kind", "tiers, ordinal or regression", typeConverter=TypeConverters.toString)
+    kind = Param(Params._dummy(), "kind", "tiers, joint, ordinal or regression", typeConverter=TypeConverters.toString)
     ensembles = Param(Params._dummy(), "ensembles", "number of margins", typeConverter=TypeConverters.toInt)
     edges = Param(Params._dummy(), "edges", "tier edges of a regressed price", typeConverter=TypeConverters.toListFloat)
     logTarget = Param(Params._dummy(), "logTarget", "whether the log price was regressed", typeConverter=TypeConverters.toBoolean)
@@ -158,7 +160,7 @@ def _jvm():
 
 def _fit(train: DataFrame, kind: str, k: int, label: str, target: str | None, weight: str | None, settings: BoostSettings,
          rounds: int, seed: int) -> list:
-    """The fitted ensembles: one, or for ``ordinal`` one per tier but the last."""
+    """The fitted ensembles, one per question."""
     weights = [F.col(weight)] if weight else []
 
     def one(question: int):
@@ -167,15 +169,16 @@ def _fit(train: DataFrame, kind: str, k: int, label: str, target: str | None, we
             est, rows = GBTRegressor(labelCol="_y", **params), train.select("features", F.col(target).alias("_y"), *weights)
         else:
             est = GBTClassifier(labelCol="_y", **params)
-            if kind == "ordinal":
-                rows = train.select("features", (F.col(label) > question).cast("double").alias("_y"), *weights)
+            if kind != "joint":
+                yes = F.col(label) > question if kind == "ordinal" else F.col(label) == question
+                rows = train.select("features", yes.cast("double").alias("_y"), *weights)
             else:
                 asked = train.select("features", label, *weights, F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_tier"))
                 rows = asked.select(with_tier("features", F.col("_tier")).alias("features"), (F.col(label) == F.col("_tier")).cast("double").alias("_y"), *weights)
         return (est.setWeightCol(weight) if weight else est).fit(rows)
 
     with ThreadPoolExecutor(max_workers=k) as pool:
-        return list(pool.map(one, range(k - 1 if kind == "ordinal" else 1)))
+        return list(pool.map(one, range({"tiers": k, "ordinal": k - 1}.get(kind, 1))))
 
 
 def _round_losses(val: DataFrame, fitted: list, kind: str, k: int, label: str, target: str | None, hold: Sequence[int] | None = None):
@@ -183,7 +186,7 @@ def _round_losses(val: DataFrame, fitted: list, kind: str, k: int, label: str, t
 
     An ensemble no longer changes after its round in ``hold``.
     """
-    asked = kind == "tiers"
+    asked = kind == "joint"
     rows = val.select(F.monotonically_increasing_id().alias("_row"), F.col(target or label).cast("double").alias("_y"), "features",
                       *[F.lit(0.0).alias(f"_sum{i}") for i in range(len(fitted))])
     if asked:
@@ -219,10 +222,10 @@ def _round_losses(val: DataFrame, fitted: list, kind: str, k: int, label: str, t
             side = lambda j: F.when(F.col("_y") > i, -2.0).otherwise(2.0) * F.col(questions[i])[j]
             return lambda j: F.log1p(F.exp(F.least(side(j), F.lit(500.0))))
 
-        losses = [loss, *([own(i) for i in range(len(fitted))] if kind == "ordinal" else [loss])]
+        losses = [loss, *([own(i) for i in range(len(fitted))] if kind == "ordinal" else [])]
         at = F.sequence(F.lit(1), F.lit(len(block)))
-        means = whole.select(*[Summarizer.mean(array_to_vector(F.transform(at, f))) for f in losses]).first()
-        yield [m.toArray() for m in means]
+        means = [m.toArray() for m in whole.select(*[Summarizer.mean(array_to_vector(F.transform(at, f))) for f in losses]).first()]
+        yield means if kind == "ordinal" else means * (len(fitted) + 1)
         rows = rows.select(*[F.element_at(f"_run{c[4:]}", -1).alias(c) if c.startswith("_sum") else F.col(c) for c in columns])
 
 
@@ -270,9 +273,9 @@ def fit_boosted(train: DataFrame, val: DataFrame | None, kind: str = "tiers", se
             return model.copy({model.featuresCol: features, model.predictionCol: f"_margin{i}"})
         return model.copy({model.featuresCol: features, model.rawPredictionCol: f"_margin{i}", model.probabilityCol: "", model.predictionCol: ""})
 
-    if kind == "tiers":
+    if kind == "joint":
         stages = [TierQuestions(numClasses=k), *[stage(fitted[0], f"_ask{i}", i) for i in range(k)]]
     else:
         stages = [stage(m, "features", i) for i, m in enumerate(fitted)]
-    combine = MarginsToTiers(kind=kind, ensembles=k if kind == "tiers" else len(fitted), edges=[float(e) for e in edges], logTarget=log_target)
+    combine = MarginsToTiers(kind=kind, ensembles=k if kind == "joint" else len(fitted), edges=[float(e) for e in edges], logTarget=log_target)
     return BoostResult(PipelineModel(stages=[*stages, combine]), curve, best, trained, trained < cap, parts.mean(0).tolist())

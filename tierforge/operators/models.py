@@ -33,7 +33,7 @@ from tierforge.session import run_folder
 # ---------------------------------------------------------------- settings
 
 
-BASE_BOOST = BoostSettings(first_budget=300)
+BASE_BOOST = BoostSettings()
 TUNED_BOOST = BoostSettings(max_depth=8, learning_rate=0.15, n_estimators=3000, subsample=0.8,
                             colsample=0.8, min_child_weight=1.0, patience=50, first_budget=100)
 
@@ -190,7 +190,7 @@ def fit_model(name: str, train: DataFrame, val: DataFrame | None, k: int = 4, we
         return FitResult(name, fit_calibrated_svm(train, k, label, wc, seed=seed))
     elif name.startswith("xgboost"):
         settings = TUNED_BOOST if name.endswith("tuned") else BASE_BOOST
-        kind = "ordinal" if "ordinal" in name else "tiers"
+        kind = "ordinal" if "ordinal" in name else "joint" if name.endswith("tuned") else "tiers"
         res = fit_boosted(train, val, kind, settings, k, label, wc, early_stopping=early_stopping,
                           seed=seed, round_budget=round_budget)
         return FitResult(name, res.model, res, res.importances)

@@ -1,24 +1,17 @@
 """Exact quantiles of many columns without holding a column's values in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a column in one
-aggregation buffer, and a global aggregate merges those buffers in a single
-task: fine for a flag or an age, not for a continuous feature over billions
-of rows.  Here each wanted order statistic is found by narrowing a value
-bracket:
-
-1. one aggregate gives, per column, the count, minimum and maximum; a
-   column with few values goes straight to ``percentile`` (its buffer is
-   small);
-2. for the others, every pass splits each open bracket into equal-width
-   buckets and counts rows per bucket (a partial aggregate, a few thousand
-   rows reach the driver); the bucket holding the wanted rank becomes the
-   new bracket, cut to the values actually in it;
-3. once a bracket holds few rows, its (value, count) pairs are collected and
-   the rank is read off exactly.
-
-The result equals ``percentile``: position p * (n - 1) over the non-null
-values, linear interpolation between the two neighbouring order statistics,
-NaN ordered above every number.
+aggregation buffer.  That is fine for a flag, not for a continuous feature over
+billions of rows.  Here each wanted order statistic has an open interval of values
+that must hold it.  A pass takes approximate quantiles of the values inside, close
+below and close above the wanted rank, and the next pass counts the rows below, at
+and between them.  That either finds the value or leaves a far smaller interval.
+Once few rows are inside, the value is read off their sorted list.
+
+Every pass is one aggregate over plain columns, and all columns share it.  The
+result equals ``percentile``: position p * (n - 1) over the non-null values, linear
+interpolation between the two neighbouring order statistics, NaN ordered above
+every number.
 """
 
 from __future__ import annotations
@@ -26,125 +19,77 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1024
-COLLECT_ROWS = 10_000
-FEW_ROWS = 100_000
-MAX_PASSES = 64
+#: Inverse of the error of approximate quantiles; an interval shrinks by about a quarter of it per pass.
+ACCURACY = 2000
+#: Rows whose values are listed.
+FEW = 1000
 
 
-def _spark_percentile(values: dict[int, float], n: int, p: float) -> float:
+def _between(values: Sequence[float], n: int, p: float) -> float:
     pos = (n - 1) * p
     lo, hi = math.floor(pos), math.ceil(pos)
     a, b = values[lo], values[hi]
-    if lo == hi or a == b:
-        return a
-    return (hi - pos) * a + (pos - lo) * b
+    return a if lo == hi or a == b else (hi - pos) * a + (pos - lo) * b
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    buckets: int = BUCKETS, collect_rows: int = COLLECT_ROWS,
-                    few_rows: int = FEW_ROWS) -> dict[str, list[float] | None]:
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = ACCURACY,
+                    few: int = FEW) -> dict[str, list[float] | None]:
     """Per column, the exact quantiles at ``probs`` of its non-null values (None when it has none)."""
-    cols, probs = list(columns), [float(p) for p in probs]
-    if not cols:
+    if not columns:
         return {}
-    v = [F.col(c).cast("double") for c in cols]
-    aggs = []
-    for i, x in enumerate(v):
-        num = F.when(~F.isnan(x), x)
-        aggs += [F.count(x).alias(f"n{i}"), F.count_if(F.isnan(x)).alias(f"nan{i}"),
-                 F.min(num).alias(f"lo{i}"), F.max(num).alias(f"hi{i}")]
-    st = df.agg(*aggs).first()
-
-    out: dict[str, list[float] | None] = {}
-    few = [i for i in range(len(cols)) if st[f"n{i}"] and st[f"n{i}"] <= few_rows]
-    if few:
-        row = df.agg(*[F.percentile(v[i], F.array(*[F.lit(p) for p in probs])).alias(f"q{i}")
-                       for i in few]).first()
-        for i in few:
-            out[cols[i]] = [float(q) for q in row[f"q{i}"]]
-    many = [i for i in range(len(cols)) if i not in few]
-    for i in many:
-        if not st[f"n{i}"]:
-            out[cols[i]] = None
-    many = [i for i in many if st[f"n{i}"]]
-    if not many:
-        return out
-
-    # Wanted ranks (0-based) per column; ranks past the numbers are NaN.
-    found: dict[tuple[int, int], float] = {}
-    # target -> [column, rank, lo, hi, below, rows_in_bracket]
-    open_: dict[int, list] = {}
-    for i in many:
-        n, nan = int(st[f"n{i}"]), int(st[f"nan{i}"])
-        ranks = {r for p in probs for r in (math.floor((n - 1) * p), math.ceil((n - 1) * p))}
-        for r in sorted(ranks):
-            if r >= n - nan:
-                found[(i, r)] = float("nan")
+    value = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in columns}
+
+    def measure(wanted: dict) -> dict:
+        """The value of every named aggregate, from one pass."""
+        return dict(zip(wanted, df.agg(*[c.alias(f"m{i}") for i, c in enumerate(wanted.values())]).first(), strict=True)) if wanted else {}
+
+    counts = measure({(c, what): F.count(x) for c in columns for what, x in (("all", F.col(c)), ("numbers", value[c]))})
+    found: dict[str, dict[int, float]] = {c: {} for c in columns}
+    inside: dict[tuple[str, int], tuple] = {}  # (column, rank) -> low, high, rows up to low, rows between
+    for c in columns:
+        n, numbers = counts[c, "all"], counts[c, "numbers"]
+        for r in {f((n - 1) * p) for p in probs for f in (math.floor, math.ceil)} if n else ():
+            if r >= numbers:
+                found[c][r] = math.nan
             else:
-                open_[len(open_)] = [i, r, float(st[f"lo{i}"]), float(st[f"hi{i}"]), 0, n - nan]
-
-    spark = df.sparkSession
-    long = (df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("c"), v[i].alias("v")) for i in many]))
-                      .alias("x"))
-            .select("x.c", "x.v").where(F.col("v").isNotNull() & ~F.isnan("v")))
-    schema = "t int, c int, lo double, hi double"
-
-    for _ in range(MAX_PASSES):
-        if not open_:
-            break
-        for t, (i, r, lo, hi, below, rows) in list(open_.items()):
-            if lo == hi:
-                found[(i, r)] = lo
-                del open_[t]
-        small = {t: s for t, s in open_.items() if s[5] <= collect_rows}
-        wide = {t: s for t, s in open_.items() if s[5] > collect_rows}
-        if small:
-            br = spark.createDataFrame([(t, s[0], s[2], s[3]) for t, s in small.items()], schema)
-            got = (long.join(F.broadcast(br), "c").where(F.col("v").between(F.col("lo"), F.col("hi")))
-                   .groupBy("t", "v").count().collect())
-            per: dict[int, list] = {}
-            for g in got:
-                per.setdefault(g["t"], []).append((g["v"], g["count"]))
-            for t, s in small.items():
-                i, r, below = s[0], s[1], s[4]
-                seen = below
-                for val, cnt in sorted(per.get(t, [])):
-                    seen += cnt
-                    if seen > r:
-                        found[(i, r)] = float(val)
-                        break
-                else:
-                    raise RuntimeError(f"rank {r} of column {cols[i]} not found in its bracket")
-                del open_[t]
-        if wide:
-            br = spark.createDataFrame([(t, s[0], s[2], s[3]) for t, s in wide.items()], schema)
-            b = F.least(F.lit(buckets - 1),
-                        F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * buckets))
-            got = (long.join(F.broadcast(br), "c").where(F.col("v").between(F.col("lo"), F.col("hi")))
-                   .groupBy("t", b.alias("b"))
-                   .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
-                   .collect())
-            per = {}
-            for g in got:
-                per.setdefault(g["t"], []).append((g["b"], g["n"], g["vmin"], g["vmax"]))
-            for t, s in wide.items():
-                r, seen = s[1], s[4]
-                for _, cnt, vmin, vmax in sorted(per.get(t, [])):
-                    if seen + cnt > r:
-                        s[2], s[3], s[4], s[5] = float(vmin), float(vmax), seen, int(cnt)
-                        break
-                    seen += cnt
-                else:
-                    raise RuntimeError(f"rank {r} of column {cols[s[0]]} not found in its bracket")
-    if open_:
-        raise RuntimeError("exact quantiles did not converge")
-
-    for i in many:
-        n = int(st[f"n{i}"])
-        vals = {r: found[(j, r)] for (j, r) in found if j == i}
-        out[cols[i]] = [_spark_percentile(vals, n, p) for p in probs]
-    return out
+                inside[c, r] = (None, None, 0, numbers)
+
+    def held(c: str, low: float | None, high: float | None) -> Column:
+        """The column's value where it lies strictly between both; a missing end leaves nothing out."""
+        above = F.lit(True) if low is None else value[c] > low
+        below = F.lit(True) if high is None else value[c] < high
+        return F.when(above & below, value[c])
+
+    while inside:
+        wanted = {}
+        for (c, r), (low, high, before, rows) in inside.items():
+            if rows <= few:
+                wanted[c, r] = F.sort_array(F.collect_list(held(c, low, high)))[r - before]
+            else:
+                near = [min(max((r - before) / rows + step / accuracy, 0.0), 1.0) for step in (-2, 2)]
+                wanted[c, r] = F.percentile_approx(held(c, low, high), near, accuracy)
+        got, cuts = measure(wanted), {}
+        for (c, r), answer in got.items():
+            if isinstance(answer, list):
+                for x in answer:
+                    cuts |= {(c, r, x, "below"): F.count_if(value[c] < x), (c, r, x, "upto"): F.count_if(value[c] <= x)}
+            else:
+                found[c][r] = answer
+                del inside[c, r]
+        cuts = measure(cuts)
+        for (c, r), (low, high, before, rows) in list(inside.items()):
+            until = before + rows
+            for x in got[c, r]:
+                if cuts[c, r, x, "below"] <= r < cuts[c, r, x, "upto"]:
+                    found[c][r] = x
+                    inside.pop((c, r), None)
+                elif cuts[c, r, x, "upto"] <= r:
+                    low, before = x, cuts[c, r, x, "upto"]
+                elif high is None or x < high:
+                    high, until = x, cuts[c, r, x, "below"]
+            if (c, r) in inside:
+                inside[c, r] = (low, high, before, until - before)
+    return {c: [_between(found[c], counts[c, "all"], p) for p in probs] if counts[c, "all"] else None for c in columns}
