@@ -6,8 +6,8 @@ tier order).  Counting metrics are all functions of the K x K confusion
 matrix, so each group is first reduced to one array of K*K cell counts with
 a single map-side-combined aggregate; every metric is then a fixed-size
 Column expression over that array.  Rank metrics (AUC, average precision,
-curves) group rows by (class, distinct score) first, so the windows that
-compute running sums see at most one row per distinct score.
+curves) group rows by (class, distinct score) first, then sum along the scores
+in blocks, so no task sees all scores of a class.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.functions.columns import first_argmax
+from tierforge.operators.running import running_sums, with_quantile_blocks
 
 K_DEFAULT = 4
 
@@ -210,23 +211,31 @@ def score_counts(pred: DataFrame, keys: Sequence[str], probs: str = "probs",
         F.count_if(is_pos).cast("double").alias("pos"), F.count_if(~is_pos).cast("double").alias("neg"))
 
 
+def passed_counts(sc: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``tp`` and ``fp``: how many positives and negatives score at least this much."""
+    falling = sc.withColumn("_down", -F.col("score"))
+    blocks = with_quantile_blocks(falling, [*keys, "cls"], F.col("_down"), "_block")
+    return running_sums(blocks, [*keys, "cls"], "_down", ["pos", "neg"], "_block").withColumnsRenamed({"run_pos": "tp", "run_neg": "fp"})
+
+
+def class_totals(passed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``P`` and ``N``, the positives and negatives of each class."""
+    return passed.join(passed.groupBy(*keys, "cls").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")), [*keys, "cls"])
+
+
 def auc_per_class(sc: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One-vs-rest ROC AUC per class; ties count half; classes lacking a side are skipped."""
-    w = Window.partitionBy(*keys, "cls").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    t = sc.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0.0)))
-    agg = t.groupBy(*keys, "cls").agg(
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("U"))
+    # Of all pairs, a threshold's positives win against the negatives below it: all but the fp that it lets in.
+    agg = passed_counts(sc, keys).groupBy(*keys, "cls").agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum(F.col("pos") * (F.col("fp") - 0.5 * F.col("neg"))).alias("lost"))
+    agg = agg.withColumn("U", F.col("P") * F.col("N") - F.col("lost"))
     return (agg.where((F.col("P") > 0) & (F.col("N") > 0))
             .select(*keys, "cls", "P", (F.col("U") / (F.col("P") * F.col("N"))).alias("auc")))
 
 
 def ap_per_class(sc: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Average precision: sum over thresholds, descending, of recall step times precision."""
-    w = Window.partitionBy(*keys, "cls").orderBy(F.col("score").desc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    t = sc.withColumn("tp", F.sum("pos").over(w)).withColumn("fp", F.sum("neg").over(w))
-    agg = t.groupBy(*keys, "cls").agg(
+    agg = passed_counts(sc, keys).groupBy(*keys, "cls").agg(
         F.sum("pos").alias("P"),
         F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("S"))
     return agg.where(F.col("P") > 0).select(*keys, "cls", "P", (F.col("S") / F.col("P")).alias("ap"))
@@ -264,6 +273,10 @@ def _interpolate_on_grid(points: DataFrame, keys: Sequence[str], x: str, y: str,
     g = grid - 1
     per_x = points.groupBy(*keys, "cls", x).agg((F.max if falls else F.min)(y).alias("y_lo"),
                                                    (F.min if falls else F.max)(y).alias("y_hi"))
+    # Only the first and the last x between two neighbouring grid points can touch them.
+    here = F.struct(x, "y_lo", "y_hi")
+    per_x = (per_x.groupBy(*keys, "cls", F.ceil(F.col(x) * g)).agg(F.array_distinct(F.array(F.min(here), F.max(here))).alias("_ends"))
+             .select(*keys, "cls", F.explode("_ends").alias("_end")).select(*keys, "cls", "_end.*"))
     w = Window.partitionBy(*keys, "cls").orderBy(x)
     seg = (per_x.withColumn("x1", F.lead(x).over(w)).withColumn("y1", F.lead("y_lo").over(w))
            .withColumn("x1", F.coalesce("x1", F.lit(1.0000001)))
@@ -281,12 +294,7 @@ def _interpolate_on_grid(points: DataFrame, keys: Sequence[str], x: str, y: str,
 def roc_curve(pred: DataFrame, keys: Sequence[str], grid: int = 500) -> DataFrame:
     """Macro ROC: per-class TPR at ``grid`` FPR points, averaged over scored classes, with area."""
     sc = score_counts(pred, keys)
-    w = Window.partitionBy(*keys, "cls").orderBy(F.col("score").desc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    tot = Window.partitionBy(*keys, "cls")
-    t = (sc.withColumn("tp", F.sum("pos").over(w)).withColumn("fp", F.sum("neg").over(w))
-         .withColumn("P", F.sum("pos").over(tot)).withColumn("N", F.sum("neg").over(tot))
-         .where((F.col("P") > 0) & (F.col("N") > 0)))
+    t = class_totals(passed_counts(sc, keys), keys).where((F.col("P") > 0) & (F.col("N") > 0))
     pts = t.select(*keys, "cls", (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr"))
     origin = pts.select(*keys, "cls").distinct().select(*keys, "cls", F.lit(0.0).alias("fpr"),
                                                         F.lit(0.0).alias("tpr"))
@@ -302,11 +310,7 @@ def roc_curve(pred: DataFrame, keys: Sequence[str], grid: int = 500) -> DataFram
 def pr_curve(pred: DataFrame, keys: Sequence[str], grid: int = 500) -> DataFrame:
     """Macro precision-recall curve: per-class precision at ``grid`` recall points, averaged."""
     sc = score_counts(pred, keys)
-    w = Window.partitionBy(*keys, "cls").orderBy(F.col("score").desc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    tot = Window.partitionBy(*keys, "cls")
-    t = (sc.withColumn("tp", F.sum("pos").over(w)).withColumn("fp", F.sum("neg").over(w))
-         .withColumn("P", F.sum("pos").over(tot)).where(F.col("P") > 0))
+    t = class_totals(passed_counts(sc, keys), keys).where(F.col("P") > 0)
     pts = t.select(*keys, "cls", (F.col("tp") / F.col("P")).alias("recall"),
                    (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"))
     start = pts.select(*keys, "cls").distinct().select(*keys, "cls", F.lit(0.0).alias("recall"),

@@ -109,8 +109,16 @@ STATE_KEY = "state_key"
 
 
 def read_silver(spark: SparkSession, path: str, spec: ListingSpec = DEFAULT_SPEC) -> DataFrame:
-    """The silver columns; ``state`` is read from the files, not from their folder names."""
-    return spark.read.schema(silver_schema(spec)).parquet(path).select(*spec.silver_columns)
+    """The silver columns.  The state comes from the partition key, so a filter on it reads only its folders."""
+    stored = [f for f in silver_schema(spec) if f.name != spec.partition_col]
+    rows = spark.read.schema(T.StructType([*stored, T.StructField(STATE_KEY, T.StringType())])).parquet(path)
+    return rows.withColumn(spec.partition_col, F.expr(f"substring({STATE_KEY}, 2)")).select(*spec.silver_columns)
+
+
+def write_silver(rows: DataFrame, path: str, spec: ListingSpec = DEFAULT_SPEC) -> None:
+    """Silver rows partitioned by state; rebalancing lets adaptive execution split a large state and merge small ones."""
+    keyed = rows.withColumn(STATE_KEY, F.concat(F.lit("_"), spec.partition_col)).drop(spec.partition_col)
+    keyed.hint("rebalance", STATE_KEY).write.mode("errorifexists").option("compression", "snappy").partitionBy(STATE_KEY).parquet(path)
 
 
 def build_silver(spark: SparkSession, bronze: L.LayerResult, root: str,
@@ -127,10 +135,7 @@ def build_silver(spark: SparkSession, bronze: L.LayerResult, root: str,
     obs = L.Observation("silver")
     counted = src.observe(obs, F.count(F.lit(1)).alias("s0"),
                           *[F.count_if(p).alias(f"s{i + 1}") for i, (_, p) in enumerate(preds)])
-    keyed = counted.filter(preds[-1][1]).select(*spec.silver_columns, F.concat(F.lit("_"), spec.partition_col).alias(STATE_KEY))
-    # Rebalance lets adaptive execution split a large state and merge small ones.
-    (keyed.hint("rebalance", STATE_KEY).write.mode("errorifexists").option("compression", "snappy")
-     .partitionBy(STATE_KEY).parquet(data))
+    write_silver(counted.filter(preds[-1][1]).select(*spec.silver_columns), data, spec)
     c = dict(obs.get)
     stages = []
     for i, (name, _) in enumerate(preds):

@@ -23,38 +23,21 @@ def read_csv_typed(spark: SparkSession, path: str, spec: ListingSpec = DEFAULT_S
     Every field is read as a string, then NA-like tokens and empty fields
     become null in every column and numeric columns are cast, so one rule
     covers all tokens (the CSV reader alone knows a single null token).
-    Quoted fields may span lines, so each file is one read task.
+    Quoted fields may span lines, so a file is never split; exports are landed as files of moderate size.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True).option("quote", '"')
-           .option("escape", '"').option("mode", "FAILFAST").option("enforceSchema", False).csv(path))
-    na = list(spec.na_tokens)
-    out = []
-    for c, t in spec.raw_columns:
-        v = F.col(f"`{c}`") if c in raw.columns else F.lit(None).cast("string")
-        v = F.when(v.isin(na), F.lit(None).cast("string")).otherwise(v)
-        out.append((v.cast("double") if t == "double" else v).alias(c))
-    return raw.select(*out)
+    text = ", ".join(f"`{c}` string" for c in spec.column_names)
+    raw = (spark.read.schema(text).option("header", True).option("multiLine", True).option("quote", '"')
+           .option("escape", '"').option("mode", "FAILFAST").option("enforceSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return C.typed_fields(raw, spec)
 
 
 def csv_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the export feed as CSV files, then read them back with Spark's CSV reader.
-
-    Files are grouped by their header line so that columns bind by name even
-    when exports order them differently; each group is one ``read.csv``.
-    """
+    """Land the export feed as CSV files of a common column order, then read them back with Spark's CSV reader."""
     lines = read_table(spark, folder, "feed_lines").dropDuplicates(["file_name", "line_no"])
-    headers = (lines.where(F.col("line_no") == 1).groupBy("line")
-               .agg(F.collect_set("file_name").alias("files")).collect())  # one row per distinct header
     root = run_folder(spark, "csv_scan")
-    C.write_files(lines, root)
-    parts = [read_csv_typed(spark, [f"{root}/file_name={f}" for f in sorted(h["files"])])
-             for h in headers]
-    if not parts:
-        return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in DEFAULT_SPEC.raw_columns))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    C.write_files(C.assemble_records(lines), root)
+    return read_csv_typed(spark, root)
 
 
 def parquet_pruned_scan(spark: SparkSession, folder: str) -> DataFrame:
