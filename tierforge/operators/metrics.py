@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierforge.functions.columns import first_argmax
+from tierforge.functions.columns import clean_category, first_argmax
 from tierforge.operators.running import running_sums, with_quantile_blocks
 
 K_DEFAULT = 4
@@ -438,3 +438,45 @@ def boundary_analysis(pred: DataFrame, keys: Sequence[str], edges: Sequence[floa
     return per_band.join(per_model, list(keys), "left").select(
         *keys, F.col("band").cast("double"), "error_in", "error_out", "median_d_right", "median_d_wrong",
         "share_errors_within_10")
+
+
+# ---------------------------------------------------------------- where and when to trust a model
+
+
+SEGMENTS = ("manufacturer", "type", "condition", "fuel", "transmission", "title_status", "state")
+
+
+def segment_errors(pred: DataFrame, keys: Sequence[str], attributes: Sequence[str] = SEGMENTS) -> DataFrame:
+    """Errors per value of each attribute, cleaned, with null as a value; all attributes in one pass.
+
+    ``bias`` is the mean of prediction minus label, so above 0 listings are rated too dear.
+    """
+    value = lambda a: F.nullif(clean_category(a), F.lit(""))
+    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), value(a).alias("value")) for a in attributes])
+    miss = (F.col("prediction") - F.col("label")).alias("miss")
+    found = (pred.select(*keys, miss, F.explode(pairs).alias("s")).groupBy(*keys, "s.attribute", "s.value")
+             .agg(F.count("*").alias("n"), F.count_if(F.col("miss") != 0).alias("wrong"), F.count_if(F.abs("miss") >= 2).alias("far"), F.sum("miss").alias("sum")))
+    # Every attribute divides the same rows, so its segments add up to the model's totals.
+    whole = Window.partitionBy(*keys, "attribute")
+    return found.select(*keys, "attribute", "value", "n", (F.col("wrong") / F.col("n")).alias("error_rate"), (F.col("far") / F.col("n")).alias("far_rate"),
+                        (F.col("sum") / F.col("n")).alias("bias"), (F.sum("wrong").over(whole) / F.sum("n").over(whole)).alias("model_error_rate"))
+
+
+def confidence_routing(pred: DataFrame, keys: Sequence[str], thresholds: Sequence[int] = range(25, 100, 5), probs: str = "probs") -> DataFrame:
+    """Coverage and accuracy of the predictions whose top probability reaches each threshold, in percent.
+
+    Rows are first counted per step between thresholds; each threshold then adds up the few steps above it.
+    """
+    millionths = F.round(F.round(F.array_max(probs), 6) * 1_000_000).cast("long")
+    step = sum(((millionths >= t * 10_000).cast("int") for t in thresholds), F.lit(0))
+    steps = (pred.select(*keys, "label", "prediction", millionths.alias("c"), step.alias("step")).groupBy(*keys, "step")
+             .agg(F.count("*").alias("n"), F.count_if(F.col("label") == F.col("prediction")).alias("right"),
+                  F.count_if(F.abs(F.col("label") - F.col("prediction")) >= 2).alias("far"), F.sum("c").alias("sure")))
+    above = lambda c, i: F.coalesce(F.sum(F.when(F.col("step") > i, F.col(c))), F.lit(0)).alias(c)
+    rows = steps.groupBy(*keys).agg(F.sum("n").alias("all"), *[
+        F.struct(F.lit(t).alias("t"), *[above(c, i) for c in ("n", "right", "far", "sure")]).alias(f"t{t}") for i, t in enumerate(thresholds)])
+    rows = rows.select(*keys, "all", F.explode(F.array(*[f"t{t}" for t in thresholds])).alias("r"))
+    share = lambda c: F.try_divide(F.col(c), F.col("r.n"))
+    return rows.select(*keys, F.col("r.t").alias("threshold_pct"), F.col("all").alias("n"), F.col("r.n").alias("accepted"),
+                       (F.col("r.n") / F.col("all")).alias("coverage"), share("r.right").alias("accuracy"), F.col("r.far").alias("far_errors"),
+                       (share("r.sure") / 1_000_000).alias("mean_confidence"))

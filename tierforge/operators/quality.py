@@ -267,8 +267,9 @@ def raw_profile(df: DataFrame, spec: ListingSpec = DEFAULT_SPEC) -> DataFrame:
 def duplicate_counts(df: DataFrame, spec: ListingSpec = DEFAULT_SPEC) -> DataFrame:
     """Surplus rows equal outside the identity columns, and surplus ids; nothing removed."""
     payload = [c for c in spec.column_names if c not in spec.identity_columns]
+    digest = F.sha2(F.to_json(F.struct(*payload)), 256)  # texts stay where they are; only digests are shuffled
     return df.agg(F.count(F.lit(1)).alias("rows"),
-                  F.count_distinct(F.struct(*payload)).alias("d_rows"),
+                  F.count_distinct(digest).alias("d_rows"),
                   F.count_distinct(F.struct("id")).alias("d_ids")).select(
         F.col("rows").cast("bigint").alias("rows"),
         (F.col("rows") - F.col("d_rows")).cast("bigint").alias("surplus_rows"),

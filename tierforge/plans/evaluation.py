@@ -22,16 +22,17 @@ from tierforge.spec import DEFAULT_SPEC
 KEYS = ["model", "split"]
 
 
-def scored(spark: SparkSession, folder: str, with_price: bool = False) -> DataFrame:
+def scored(spark: SparkSession, folder: str, with_price: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` names columns of the listing to carry along."""
     preds = read_predictions(spark, folder)
-    listings = read_listings(spark, folder).select(F.col("id").alias("listing_id"), "price")
+    listings = read_listings(spark, folder).select(F.col("id").alias("listing_id"), "price", *keep)
     j = preds.join(listings, "listing_id").withColumn("label", tier_label("price"))
     # A row with neither stored probabilities nor cumulative ones predicts nothing,
     # and one whose listing has no usable price has no true tier.
     out = M.class_probabilities(j, len(DEFAULT_SPEC.tiers)).where(
         F.col("probs").isNotNull() & F.col("label").isNotNull())
     cols = ["run_id", "model", "listing_id", "split", "label", "probs", "prediction"]
-    return out.select(*cols, *(["price"] if with_price else []))
+    return out.select(*cols, *(["price"] if with_price else []), *keep)
 
 
 def _counts(spark, folder, split: str | None = None) -> DataFrame:
@@ -171,3 +172,14 @@ def train_test_overlap(spark: SparkSession, folder: str) -> DataFrame:
                     F.try_divide(100.0 * F.col("test_dup"), F.col("test_rows")).alias("dup_pct"),
                     "error_dup", "error_unique",
                     (F.col("error_unique") - F.col("error_dup")).alias("error_gap")))
+
+
+def segment_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's test errors by listing attribute, beside its overall error rate."""
+    test = scored(spark, folder, keep=M.SEGMENTS).where(F.col("split") == "test")
+    return M.segment_errors(test, ["model"])
+
+
+def confidence_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """How many test predictions each model makes at 15 levels of confidence, and how right they are."""
+    return M.confidence_routing(scored(spark, folder).where(F.col("split") == "test"), ["model"])

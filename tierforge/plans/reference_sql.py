@@ -419,3 +419,31 @@ SELECT g.model, g.split, d.distance::INT AS distance, coalesce(dc.cnt, 0)::BIGIN
   coalesce(top.top_confusions, []) AS top_confusions
 FROM g CROSS JOIN range(1, 4) d(distance) LEFT JOIN dc ON dc.model = g.model AND dc.split = g.split
   AND dc.distance = d.distance LEFT JOIN top ON top.model = g.model AND top.split = g.split"""
+
+
+UNIQUE_VEHICLES_SQL = f"""WITH v AS (
+  SELECT *, CASE WHEN regexp_full_match(upper(trim(VIN, E' \\t\\n\\r')), '[A-Z0-9]{{17}}') THEN upper(trim(VIN, E' \\t\\n\\r'))
+    ELSE sha256(to_json(({', '.join(c for c in _PAYLOAD if c != 'VIN')}))::VARCHAR) END AS key,
+    CASE WHEN price > 0 AND price <= 200000 AND regexp_full_match(posting_date, '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d[+-]\\d{{4}}')
+      THEN try_strptime(posting_date, '%Y-%m-%dT%H:%M:%S%z') END AS posted
+  FROM listings)
+SELECT min(id) AS vehicle_id, count(*)::BIGINT AS listings, count(DISTINCT region_url)::BIGINT AS regions,
+  arg_min(price, row(posted, id)) FILTER (WHERE posted IS NOT NULL) AS first_price,
+  arg_max(price, row(posted, id)) FILTER (WHERE posted IS NOT NULL) AS last_price
+FROM v GROUP BY key"""
+
+_SEGMENT = "nullif(regexp_replace(lower({c}), '^\\s+|\\s+$', '', 'g'), '')"
+
+SEGMENT_ERRORS_SQL = (f"WITH {SCORED_CTE}, t AS (SELECT s.model, s.prediction - s.label AS miss, l.* FROM scored s "
+                      "JOIN listings l ON l.id = s.listing_id WHERE s.split = 'test'), m AS (SELECT model, avg((miss <> 0)::INT) AS e FROM t GROUP BY ALL), a AS ("
+                      + " UNION ALL ".join(f"SELECT model, '{c}' AS attribute, {_SEGMENT.format(c=c)} AS value, miss FROM t"
+                                           for c in ("manufacturer", "type", "condition", "fuel", "transmission", "title_status", "state"))
+                      + """) SELECT a.model, attribute, value, count(*)::BIGINT AS n, avg((miss <> 0)::INT) AS error_rate,
+  avg((abs(miss) >= 2)::INT) AS far_rate, avg(miss) AS bias, any_value(m.e) AS model_error_rate FROM a JOIN m USING (model) GROUP BY ALL""")
+
+CONFIDENCE_ROUTING_SQL = f"""WITH {SCORED_CTE},
+t AS (SELECT model, label, prediction, round(list_max(probs), 6) AS c FROM scored WHERE split = 'test')
+SELECT model, p::INT AS threshold_pct, count(*)::BIGINT AS n, count(*) FILTER (WHERE c >= p / 100)::BIGINT AS accepted,
+  count(*) FILTER (WHERE c >= p / 100) / count(*) AS coverage, avg((label = prediction)::INT) FILTER (WHERE c >= p / 100) AS accuracy,
+  count(*) FILTER (WHERE c >= p / 100 AND abs(prediction - label) >= 2)::BIGINT AS far_errors, avg((c * 1000000)::BIGINT) FILTER (WHERE c >= p / 100) / 1000000 AS mean_confidence
+FROM t CROSS JOIN range(25, 100, 5) r(p) GROUP BY model, p"""
