@@ -1,8 +1,11 @@
 """Main text of web pages by composite text density.
 
 A page becomes a tree of block elements.  Inline markup belongs to the text of
-its block.  Elements that never hold an article (navigation, footers, forms,
-scripts, adverts, reader comments and the like) are left out while reading.
+its block.  Scripts, styles and the like are passed over.  Blocks that never hold an
+article (navigation, footers, forms, adverts, reader comments and so on) are marked
+while reading and dropped once the tree stands, when every left-out end tag has had its
+effect.  A form or navigation with more than half of the page's text outside links stays:
+it wraps the page, or was never closed.
 
 Each block has a density: its characters per tag, adjusted by how much of the
 text is links.  The block whose children's densities have the largest sum is
@@ -11,7 +14,8 @@ threshold.  Every part of the body at or above the threshold gives its own
 largest-sum subtree to the text, in page order.  A heading right before a
 chosen block belongs to it.
 
-A null or empty page, or one without text, gives an empty string.
+A null or empty page, or one without text, gives an empty string.  Time and memory grow
+in proportion to the page, however long it is.
 """
 
 from __future__ import annotations
@@ -28,13 +32,18 @@ from pyspark.sql import functions as F
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements left out with all they hold.
-SKIPPED = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg "
-                    "template textarea title".split())
+#: Elements passed over with all they hold.
+SKIPPED = frozenset("button canvas dialog head iframe noscript object script select style svg template textarea title".split())
+#: Elements that are no part of the article.
+BESIDE = frozenset("aside footer form menu nav".split())
+#: Those of them that stay if they hold most of the page.
+WRAPPERS = frozenset(("form", "nav"))
 #: Words in class, id or role that mark a block as no part of the article.
 SKIPPED_WORDS = re.compile(r"(?:^|[\s_-])(?:ads?|advert|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|"
                            r"disqus|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|social|"
                            r"sponsored?|subscribe|widget)(?:$|[\s_-])", re.I)
+#: The only words that mark an article element, whose id is often made from its title.
+COMMENT_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.I)
 #: Words that make a class tell of a block's state, topic or neighbours ("has-sidebar"), not of what it is.
 MODIFIERS = re.compile(r"(?:^|[_-])(?:has|no|not|with|without|hide|show|category|tag|open|opened|closed|enabled|disabled)(?:$|[_-])", re.I)
 #: Elements that leave an open head open; any other ends it.
@@ -49,10 +58,10 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 
 class Block:
-    __slots__ = ("chars", "density", "inner", "link_chars", "links", "parent", "parts", "sum", "tag", "tags")
+    __slots__ = ("chars", "density", "inner", "link_chars", "links", "marked", "parent", "parts", "sum", "tag", "tags")
 
-    def __init__(self, tag: str, parent: Block | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Block | None, marked: bool = False):
+        self.tag, self.parent, self.marked = tag, parent, marked
         self.parts: list[Block | str] = []
         self.chars = self.link_chars = self.tags = self.links = 0
         self.density = self.sum = 0.0
@@ -76,8 +85,6 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if self.skip and self.skip[0] == "head" and (tag == "body" or len(self.skip) == 1 and tag not in IN_HEAD):
             self.skip = []
-        if tag == "main" and self.skip and SKIPPED.isdisjoint(self.skip):
-            self._keep_skipped()
         if self.skip:
             if tag not in VOID:
                 self.skip.append(tag)
@@ -94,13 +101,16 @@ class PageTree(HTMLParser):
             self._close({"p"}, {"div", "td", "th", "li", "article", "section"})
         if tag in SIBLINGS:
             self._close(SIBLINGS[tag], {"ul", "ol", "dl", "table", "select"})
-        words = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        if tag in SKIPPED or (tag != "main" and _marked(words)) or (tag == "header" and not self._within("article", "main")):
-            if tag not in VOID:
-                self.skip.append(tag)
+        if tag in SKIPPED:
+            self.skip.append(tag)
             return
+        words = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        marked = tag in BESIDE or (tag != "main" and _marked(words) and (tag != "article" or bool(COMMENT_WORDS.search(words)))) or (
+            tag == "header" and not self._within("article", "main"))
+        if tag == "main" and not self._within(*BESIDE):
+            self._unmark()
         self.in_link = False
-        block = Block(tag, self.at)
+        block = Block(tag, self.at, marked)
         self.at.parts.append(block)
         if tag not in VOID:
             self.at = block
@@ -127,14 +137,11 @@ class PageTree(HTMLParser):
         """Line numbers, which the base class would count here, are not used."""
         return j
 
-    def _keep_skipped(self) -> None:
-        """Go on inside the open elements that were left out: they hold the page's main part."""
-        for tag in self.skip:
-            if tag not in INLINE:
-                block = Block(tag, self.at)
-                self.at.parts.append(block)
-                self.at = block
-        self.skip = []
+    def _unmark(self) -> None:
+        """The open blocks hold the page's main part."""
+        block = self.at
+        while block:
+            block.marked, block = False, block.parent
 
     def _within(self, *tags: str) -> bool:
         block = self.at
@@ -166,6 +173,19 @@ def _walk(root: Block) -> list[Block]:
     return out
 
 
+def _drop_marked(root: Block) -> None:
+    """Take marked blocks out of the tree, but for those that hold most of its text."""
+    blocks, plain = _walk(root), {}
+    for b in reversed(blocks):
+        own = sum(len(p.strip()) for p in b.parts if isinstance(p, str)) - b.link_chars
+        plain[id(b)] = own + sum(plain[id(p)] for p in b.parts if isinstance(p, Block))
+    for b in blocks:
+        if b.marked and b.tag in WRAPPERS and 2 * plain[id(b)] > plain[id(root)]:
+            b.marked = False
+    for b in blocks:
+        b.parts = [p for p in b.parts if isinstance(p, str) or not p.marked]
+
+
 def _density(b: Block, body: Block) -> float:
     plain = b.chars / max(b.tags, 1)
     if not b.chars or not body.link_chars:
@@ -213,6 +233,7 @@ def main_text(html: str | None) -> str:
     page = PageTree()
     page.feed(html)
     page.close()
+    _drop_marked(page.root)
     blocks = _walk(page.root)
     _measure(blocks)
     if not page.root.chars:
@@ -225,16 +246,17 @@ def main_text(html: str | None) -> str:
             texts.append(" ".join(part.split()))
             continue
         inside = inside or id(part) in chosen
-        run, parts = "", []
-        for i, p in enumerate(part.parts):
+        run, after = [], None
+        for p in reversed(part.parts):  # the last part is put down first, to be taken up last
             if isinstance(p, str):
-                run += p
+                run.append(p)
                 continue
-            parts, run = [*parts, (run, inside)], ""
-            after = next((q for q in part.parts[i + 1:] if isinstance(q, Block)), None)
-            parts.append((p, inside or (p.tag in HEADINGS and after is not None and id(after) in chosen)))
-        parts.append((run, inside))
-        todo.extend(x for x in reversed(parts) if x[1] or isinstance(x[0], Block))
+            if inside:
+                todo.append(("".join(reversed(run)), True))
+            todo.append((p, inside or (p.tag in HEADINGS and after is not None and id(after) in chosen)))
+            run, after = [], p
+        if inside:
+            todo.append(("".join(reversed(run)), True))
     return "\n\n".join(t for t in texts if t)
 
 
