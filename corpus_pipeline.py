@@ -21,8 +21,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Drop documents without text or letters; fill in the language where it is missing and some document has one."""
     model = language.fit_language_model(docs)
     found = F.nullif(language.predict_language(F.col("text"), model)["lang_pred"], F.lit(language.UNKNOWN))
-    known = docs.where(F.col("text").rlike(language.LETTER)).withColumn("_found", found)
-    return known.select(*[F.coalesce("lang", "_found").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
+    known = docs.where(F.col("text").rlike(language.LETTER))
+    return known.select(*[F.coalesce("lang", found).alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
