@@ -36,8 +36,11 @@ def _between(values: Sequence[float], n: int, p: float) -> float:
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = ACCURACY,
-                    few: int = FEW) -> dict[str, list[float] | None]:
-    """Per column, the exact quantiles at ``probs`` of its non-null values (None when it has none)."""
+                    few: int = FEW, interpolate: bool = True) -> dict[str, list[float] | None]:
+    """Per column, the exact quantiles at ``probs`` of its non-null values (None when it has none).
+
+    Without ``interpolate``, a quantile between two values is the lower of them.
+    """
     if not columns:
         return {}
     value = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in columns}
@@ -92,4 +95,5 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                     high, until = x, cuts[c, r, x, "below"]
             if (c, r) in inside:
                 inside[c, r] = (low, high, before, until - before)
-    return {c: [_between(found[c], counts[c, "all"], p) for p in probs] if counts[c, "all"] else None for c in columns}
+    at = _between if interpolate else lambda values, n, p: values[math.floor((n - 1) * p)]
+    return {c: [at(found[c], counts[c, "all"], p) for p in probs] if counts[c, "all"] else None for c in columns}

@@ -17,13 +17,18 @@ def posting_instant(posted: Column) -> Column:
     return F.when(posted.rlike(POSTED), F.try_to_timestamp(posted, F.lit("yyyy-MM-dd'T'HH:mm:ssxx")))
 
 
+def vehicle_number() -> Column:
+    """The vehicle number in upper case; null unless it has 17 letters and digits."""
+    vin = F.upper(strip_unicode("VIN"))
+    return F.when(vin.rlike(r"^[A-Z0-9]{17}\z"), vin)
+
+
 def vehicle_key(spec: ListingSpec = DEFAULT_SPEC) -> Column:
     """The cleaned vehicle number; without one, a digest of all that a re-posted listing keeps."""
-    vin = F.upper(strip_unicode("VIN"))
     content = [c for c in spec.column_names if c not in (*spec.identity_columns, "VIN")]
     # adding 0.0 turns a negative zero into the zero that it equals
     plain = [(F.col(c) + F.lit(0.0)).alias(c) if dict(spec.raw_columns)[c] == "double" else F.col(c) for c in content]
-    return F.when(vin.rlike(r"^[A-Z0-9]{17}\z"), vin).otherwise(F.sha2(F.to_json(F.struct(*plain)), 256))
+    return F.coalesce(vehicle_number(), F.sha2(F.to_json(F.struct(*plain)), 256))
 
 
 def unique_vehicles(raw: DataFrame, spec: ListingSpec = DEFAULT_SPEC) -> DataFrame:

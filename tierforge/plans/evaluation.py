@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierforge.functions.columns import tier_label
+from tierforge.operators import blending as B
 from tierforge.operators import metrics as M
 from tierforge.operators.features import FEATURE_NAMES, build_features
+from tierforge.session import kept
 from tierforge.sources.tables import read_listings, read_predictions
 from tierforge.spec import DEFAULT_SPEC
 
@@ -183,3 +185,15 @@ def segment_errors(spark: SparkSession, folder: str) -> DataFrame:
 def confidence_routing(spark: SparkSession, folder: str) -> DataFrame:
     """How many test predictions each model makes at 15 levels of confidence, and how right they are."""
     return M.confidence_routing(scored(spark, folder).where(F.col("split") == "test"), ["model"])
+
+
+def blend_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's models and the weights with which their predictions combine best on validation listings."""
+    return B.fit_weights(*B.common_listings(scored(spark, folder)))
+
+
+def blend_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The models' predictions combined into one; the work folder keeps each run's weights under ``blend-weights``."""
+    rows, names = B.common_listings(scored(spark, folder))
+    rows = kept(rows, "blend")
+    return B.blend(rows, kept(B.fit_weights(rows, names), "blend-weights"))

@@ -447,3 +447,20 @@ SELECT model, p::INT AS threshold_pct, count(*)::BIGINT AS n, count(*) FILTER (W
   count(*) FILTER (WHERE c >= p / 100) / count(*) AS coverage, avg((label = prediction)::INT) FILTER (WHERE c >= p / 100) AS accuracy,
   count(*) FILTER (WHERE c >= p / 100 AND abs(prediction - label) >= 2)::BIGINT AS far_errors, avg((c * 1000000)::BIGINT) FILTER (WHERE c >= p / 100) / 1000000 AS mean_confidence
 FROM t CROSS JOIN range(25, 100, 5) r(p) GROUP BY model, p"""
+
+_OF_VEHICLE = ("year", "manufacturer", "model", "cylinders", "fuel", "transmission", "drive", "size", "type", "paint_color")
+_GAPS = sorted((*_OF_VEHICLE, "state"))
+_AGREED = "CASE WHEN min(known_{c}) = max(known_{c}) THEN min(known_{c}) END AS agreed_{c}"
+
+RECOVER_LISTINGS_SQL = f"""WITH l AS (SELECT *, upper(trim(VIN, E' \\t\\n\\r')) AS vehicle, nullif(year, 'nan') AS known_year,
+  {', '.join(f"{_SEGMENT.format(c=c)} AS known_{c}" for c in _GAPS if c != 'year')} FROM listings),
+v AS (SELECT vehicle, {', '.join(_AGREED.format(c=c) for c in _OF_VEHICLE)}
+  FROM l WHERE regexp_full_match(vehicle, '[A-Z0-9]{{17}}') GROUP BY vehicle),
+s AS (SELECT region_url, {_AGREED.format(c='state')} FROM l WHERE trim(region_url) <> '' GROUP BY region_url),
+f AS (SELECT id, price, odometer,
+  {', '.join(f"CASE WHEN known_{c} IS NULL THEN coalesce(agreed_{c}, {c}) ELSE {c} END AS {c}" for c in _GAPS)},
+  list_filter([{', '.join(f"CASE WHEN known_{c} IS NULL AND agreed_{c} IS NOT NULL THEN '{c}' END" for c in _GAPS)}], lambda x: x IS NOT NULL) AS filled
+  FROM l LEFT JOIN v USING (vehicle) LEFT JOIN s USING (region_url))
+SELECT id, {', '.join(_GAPS)}, filled,
+  coalesce(price > 0 AND price <= 200000 AND year BETWEEN 1900 AND 2022 AND odometer BETWEEN 0 AND 500000 AND state IS NOT NULL, false) AS clean
+FROM f"""
