@@ -77,3 +77,15 @@ def test_real_svm_after_an_observation(spark, rows):
     assert isinstance(model, CalibratedSVMModel)
     scored = model.transform(rows[1])
     assert scored.where("label = prediction").count() > 0.5 * rows[1].count()
+
+
+def test_only_ensembles_that_still_improve_are_fitted_again(spark, rows, monkeypatch):
+    asked, real = [], B._fit
+    monkeypatch.setattr(B, "_fit", lambda *a: asked.append((a[7], list(a[9]))) or real(*a))
+    # nobody can tell whether the tier is above 0 here, so more trees soon stop helping; the other questions are easy
+    hidden = [df.withColumn("label", F.when(F.col("label") == 0, F.col("id") % 2).otherwise(F.col("label")).cast("int")) for df in rows]
+    step = B.fit_boosted(*hidden, "ordinal", B.BoostSettings(max_depth=3, learning_rate=0.3, n_estimators=24, patience=3, first_budget=6, min_child_weight=1))
+    monkeypatch.undo()
+    at_once = B.fit_boosted(*hidden, "ordinal", B.BoostSettings(max_depth=3, learning_rate=0.3, n_estimators=24, patience=3, first_budget=24, min_child_weight=1))
+    assert asked[0] == (6, [0, 1, 2]) and len(asked) > 1 and any(len(questions) < 3 for _, questions in asked)
+    assert step.best_round == at_once.best_round and np.allclose([x for _, x in step.curve], [x for _, x in at_once.curve])

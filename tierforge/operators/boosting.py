@@ -13,8 +13,8 @@ Four kinds of model give tier probabilities:
 
 Training stops once the validation loss has not improved for ``patience`` rounds,
 and the ensemble is cut at its best round.  MLlib trains a number of rounds at
-once, so the fit starts with a budget and repeats with twice as many rounds only
-if the loss was still falling.  Losses are taken block by block: the trees of a
+once, so the fit starts with a budget, and only ensembles whose loss was still
+falling are fitted again with twice as many rounds.  Losses are taken block by block: the trees of a
 block are applied to margins carried over from the block before.
 """
 
@@ -159,7 +159,7 @@ def _jvm():
 
 
 def _fit(train: DataFrame, kind: str, k: int, label: str, target: str | None, weight: str | None, settings: BoostSettings,
-         rounds: int, seed: int) -> list:
+         rounds: int, seed: int, questions: Sequence[int]) -> list:
     """The fitted ensembles, one per question."""
     weights = [F.col(weight)] if weight else []
 
@@ -178,13 +178,13 @@ def _fit(train: DataFrame, kind: str, k: int, label: str, target: str | None, we
         return (est.setWeightCol(weight) if weight else est).fit(rows)
 
     with ThreadPoolExecutor(max_workers=k) as pool:
-        return list(pool.map(one, range({"tiers": k, "ordinal": k - 1}.get(kind, 1))))
+        return list(pool.map(one, questions))
 
 
 def _round_losses(val: DataFrame, fitted: list, kind: str, k: int, label: str, target: str | None, hold: Sequence[int] | None = None):
     """Yield, block by block, the mean validation loss after each round: of the whole model, then of each ensemble.
 
-    An ensemble no longer changes after its round in ``hold``.
+    An ensemble no longer changes after its round in ``hold``, or after its last tree.
     """
     asked = kind == "joint"
     rows = val.select(F.monotonically_increasing_id().alias("_row"), F.col(target or label).cast("double").alias("_y"), "features",
@@ -192,14 +192,15 @@ def _round_losses(val: DataFrame, fitted: list, kind: str, k: int, label: str, t
     if asked:
         rows = rows.withColumn("_tier", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))).withColumn("features", with_tier("features", F.col("_tier")))
     trees, weights = [m.trees for m in fitted], [m.treeWeights for m in fitted]
-    columns, total = rows.columns, len(trees[0])
+    columns, hold = rows.columns, hold or [len(t) for t in trees]
+    total = max(map(len, trees))
     for first in range(0, total, BLOCK):
         block = range(first, min(first + BLOCK, total))
         running = {}
         for i in range(len(fitted)):
             steps = []
             for r in block:
-                if hold and r >= hold[i]:
+                if r >= hold[i]:
                     steps.append(F.lit(0.0))
                 else:
                     rows = trees[i][r].setFeaturesCol("features").setPredictionCol(f"_p{i}_{r}").transform(rows)
@@ -248,12 +249,15 @@ def fit_boosted(train: DataFrame, val: DataFrame | None, kind: str = "tiers", se
     """Fit a boosted model; without ``early_stopping`` it keeps all rounds of its budget."""
     work_root(train.sparkSession)  # names the checkpoint folder of a local session
     cap, how = round_budget or settings.n_estimators, (kind, k, label, target)
+    questions = range({"tiers": k, "ordinal": k - 1}.get(kind, 1))
     if early_stopping and val is not None:
-        budget = min(cap, settings.first_budget)
+        budget, fitted, falling = min(cap, settings.first_budget), [None] * len(questions), list(questions)
         while True:
-            fitted = _fit(train, *how, weight, settings, budget, seed)
+            for q, model in zip(falling, _fit(train, *how, weight, settings, budget, seed, falling), strict=True):
+                fitted[q] = model
             ends, curve = _stopped(val, fitted, settings.patience, *how)
-            if budget == cap or all(last - best == settings.patience for best, last in ends):
+            falling = [q for q, (best, last) in enumerate(ends) if last - best < settings.patience]
+            if budget == cap or not falling:
                 break
             budget = min(cap, 2 * budget)
         trained = max(last for _, last in ends)
@@ -262,7 +266,7 @@ def fit_boosted(train: DataFrame, val: DataFrame | None, kind: str = "tiers", se
         fitted = [first_rounds(m, best) for m, (best, _) in zip(fitted, ends, strict=True)]
         best, curve = max(b for b, _ in ends), list(enumerate(map(float, curve[:trained]), 1))
     else:
-        fitted = _fit(train, *how, weight, settings, cap, seed)
+        fitted = _fit(train, *how, weight, settings, cap, seed, questions)
         best, trained, curve = cap, cap, []
     width = len(train.select("features").first().features)
     parts = np.array([np.pad(x, (0, width + 1))[:width] for x in (m.featureImportances.toArray() for m in fitted)])
