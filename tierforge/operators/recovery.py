@@ -27,14 +27,15 @@ def fill_agreed(df: DataFrame, key: Column, columns: Sequence[str], text: Sequen
     """
     value = {c: F.nullif(clean_category(c), F.lit("")) if c in text else F.col(c) for c in columns}
     agreed = [F.when(F.min(v) == F.max(v), F.min(v)).alias(f"_{c}") for c, v in value.items()]
-    known = df.withColumn("_key", key).where("_key is not null").groupBy("_key").agg(*agreed).withColumn("_own", F.lit(""))
+    shared = F.concat(F.lit("="), key)  # no own key starts like this
+    known = df.withColumn("_key", shared).where("_key is not null").groupBy("_key").agg(*agreed)
     gap = F.lit(False)
     for v in value.values():
         gap = gap | v.isNull()
-    asked = df.withColumn("_key", F.when(gap, key)).withColumn("_own", F.when(F.col("_key").isNull(), F.col("id")).otherwise(""))
+    asked = df.withColumn("_key", F.coalesce(F.when(gap, shared), F.concat(F.lit("-"), "id")))
     fills = {c: v.isNull() & F.col(f"_{c}").isNotNull() for c, v in value.items()}
     names = F.filter(F.array(*[F.when(f, F.lit(c)) for c, f in fills.items()]), lambda n: n.isNotNull())
-    return asked.join(known, ["_key", "_own"], "left").select(
+    return asked.join(known, "_key", "left").select(
         *[F.when(fills[c], F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in fills else F.col(c) for c in df.columns if c != "filled"],
         F.concat("filled", names).alias("filled"))
 
