@@ -153,3 +153,13 @@ def test_request_health_of_the_table(spark, sf_mid):
     found = monitoring.request_health_stream(spark, sf_mid)
     assert found.agg(F.sum("deliveries")).first()[0] == spark.read.parquet(f"{sf_mid}/scoring_requests.parquet").count()
     assert found.where("rejected > requests or late > requests or requests > deliveries").isEmpty()
+
+
+def test_request_health_of_a_table_in_several_files(spark):
+    # Scoring requests made up for this test.
+    start, folder = datetime(2021, 6, 1, 22), run_folder(spark, "test")
+    rows = [(i % 50, f"c{i % 3}", start, start + timedelta(minutes=2 * (i % 50)), json.dumps({"year": 2010, "odometer": 5})) for i in range(80)]
+    table = spark.createDataFrame(rows, "request_id long, client_id string, sent_at timestamp, received_at timestamp, payload string")
+    table.repartition(20).write.parquet(f"{folder}/scoring_requests.parquet")
+    spark.range(3).write.parquet(f"{folder}/listings.parquet")
+    assert {tuple(r) for r in monitoring.request_health_stream(spark, folder).collect()} == health(rows)

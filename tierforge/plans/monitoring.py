@@ -9,7 +9,7 @@ from tierforge.operators.drift import field_values, value_drift
 from tierforge.operators.requests import distinct_requests, validate_payloads
 from tierforge.plans.common import silver
 from tierforge.session import run_folder
-from tierforge.sources.tables import read_requests
+from tierforge.sources.tables import read_requests, stream_path
 from tierforge.streaming import request_health
 
 
@@ -24,5 +24,6 @@ def request_drift(spark: SparkSession, folder: str) -> DataFrame:
 def request_health_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per client and day of sending, counted as they arrive: repeated, rejected and late ones."""
     work = run_folder(spark, "request-health")
-    request_health.start(spark, folder, f"{work}/changes", f"{work}/checkpoint", "scoring_requests.parquet").awaitTermination()
+    source = stream_path(folder, "scoring_requests")
+    request_health.start(spark, source, f"{work}/changes", f"{work}/checkpoint", "*", files_per_trigger=16).awaitTermination()
     return request_health.totals(spark, f"{work}/changes")
