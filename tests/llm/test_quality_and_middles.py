@@ -145,6 +145,16 @@ def test_quality_of_odd_documents(spark):
     assert docs.limit(0).select(quality.quality_score(F.col("text"), model)).count() == 0
 
 
+def test_every_labelled_text_counts(spark, monkeypatch):
+    # texts made up for this test, each with other numbers of letters and digits
+    rows = [(i, "a" * (i % 100 + 1) + " " + "1" * (i // 100 + 1), int(i < 6000)) for i in range(7000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    met, real = [], quality.rank_pairs
+    monkeypatch.setattr(quality, "rank_pairs", lambda pairs, spread: met.extend(pairs.select(side).distinct().count() for side in ("better", "worse")) or real(pairs, spread))
+    quality.fit_quality_model(docs, docs.select("doc_id", "quality"))
+    assert met == [6000, 1000]
+
+
 def test_traits_do_not_depend_on_the_chunk(monkeypatch):
     whole = [quality.traits(t) for t in TEXTS]
     monkeypatch.setattr(quality, "CHUNK", 10)

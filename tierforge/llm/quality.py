@@ -5,11 +5,10 @@ pair wins with a probability that grows with the difference in strength.  Here
 strength is linear in the traits of a text, so fitting is logistic regression on
 the differences between the traits of both texts.
 
-The fit reads at most ``SAMPLE`` texts of each label and compares each with
-``RIVALS`` texts of the other; the driver gathers only their traits.  The
-threshold is the quantile of strength below which as many labelled texts lie as
-are labelled poor, each label counted at its full size.  Scores run from 0 to 1,
-and the threshold has the score ``CUT``.
+The fit reads every labelled text and compares each with at least ``RIVALS`` texts
+of the other label.  Only traits are shuffled, never texts.  The threshold is the
+strength below which as many labelled texts lie as are labelled poor.  Scores run
+from 0 to 1, and the threshold has the score ``CUT``.
 
 Whole texts are read in training and scoring.  A null text counts as empty.
 Labels that are null are passed over.  If only one label occurs, nothing can be
@@ -27,10 +26,16 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE = 4000
+from tierforge.operators.quantiles import exact_quantiles
+from tierforge.operators.sampling import class_rank
+from tierforge.session import kept
+
 RIVALS = 8
 RIDGE = 1e-3
 CUT = 0.3
@@ -84,57 +89,52 @@ class QualityModel:
         return 1 / (1 + np.exp(-above) * (1 - CUT) / CUT)
 
 
-def rank_pairs(better: np.ndarray, worse: np.ndarray) -> np.ndarray:
-    """Weights of the traits that make the first text of a pair win, by Newton steps on the logistic loss."""
-    d = better - worse
-    weights = np.zeros(d.shape[1])
-    for _ in range(50):
-        upset = 1 / (1 + np.exp(np.clip(d @ weights, -500, 500)))
-        slope = d.T @ upset / len(d) - RIDGE * weights
-        bend = (d * (upset * (1 - upset))[:, None]).T @ d / len(d) + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(bend, slope)
-        weights += step
-        if np.abs(step).max() < 1e-8:
-            break
-    return weights
+def compared(texts: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """``better`` and ``worse`` traits of the pairs: each text of the larger label meets ``RIVALS`` of the smaller, which take turns."""
+    ranked = class_rank(texts, "label", 0, "hash").select("label", "traits", (F.col("_rank") - 1).alias("at"))
+    larger = max(sizes, key=sizes.get)
+    turn = F.explode(F.sequence(F.lit(0), F.lit(RIVALS - 1)))
+    many = ranked.where(F.col("label") == larger).select("at", F.col("traits").alias("mine"), turn.alias("turn"))
+    many = many.select("mine", ((F.col("at") * (RIVALS + 1) + F.col("turn")) % sizes[1 - larger]).alias("at"))
+    pairs = many.join(ranked.where(F.col("label") != larger), "at")
+    better, worse = ("mine", "traits") if larger == 1 else ("traits", "mine")
+    return pairs.select(F.col(better).alias("better"), F.col(worse).alias("worse"))
+
+
+def rank_pairs(pairs: DataFrame, spread: np.ndarray) -> np.ndarray:
+    """Weights of the traits, each divided by its spread, that make the better text of a pair win."""
+    apart = F.zip_with(F.zip_with("better", "worse", lambda b, w: b - w), F.lit(spread.tolist()), lambda d, s: d / s)
+    rows = pairs.select(array_to_vector(apart).alias("features"), F.lit(1.0).alias("label"))
+    fit = LogisticRegression(family="binomial", fitIntercept=False, standardization=False, regParam=RIDGE, tol=1e-8).fit(rows)
+    return fit.coefficients.toArray()
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      label_col: str = "quality", sample: int = SAMPLE) -> QualityModel:
-    """Fit on the documents whose id ``labels`` marks as good (1) or poor (0), the same whatever the partitioning.
+                      label_col: str = "quality") -> QualityModel:
+    """Fit on all documents whose id ``labels`` marks as good (1) or poor (0), the same whatever the partitioning.
 
-    A text that occurs repeatedly with one label counts once.  The sample takes the labelled ids with the lowest hash.
+    A text that occurs repeatedly with one label is compared once; every labelled document counts for the threshold.
     """
-    marked = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label")).where("id is not null and label in (0, 1)")
-    sizes = {r.label: r.n for r in marked.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    drawn = [marked.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(sample) for label in (0, 1)]
-
     @F.pandas_udf("array<double>")
     def described(texts: pd.Series) -> pd.Series:
         return texts.map(traits, na_action=None)
 
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    found = (texts.join(F.broadcast(drawn[0].union(drawn[1])), "id")
-             .select("label", F.xxhash64("text").alias("hash"), described("text").alias("traits")).collect())
-    found = sorted({(r.label, r.hash): r.traits for r in found}.items())
-    if len({label for (label, _), _ in found}) < 2:
+    marked = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label")).where("id is not null and label in (0, 1)")
+    texts = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("hash"), described(docs[text_col]).alias("traits"))
+    found = kept(texts.join(marked, "id").select("label", "hash", "traits"), "quality")
+    single = kept(found.dropDuplicates(["label", "hash"]), "quality")
+    sizes = {r.label: r.n for r in single.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    if len(sizes) < 2:
         return QualityModel(np.zeros(len(traits(""))), 0.0)
-    rows, label = np.array([t for _, t in found]), np.array([label for (label, _), _ in found])
-    spread = rows.std(0)
+    spread = single.select(Summarizer.std(array_to_vector("traits"))).first()[0].toArray()
     spread[spread == 0] = 1
-    rows = rows / spread
-    poor, good = rows[label == 0], rows[label == 1]
-    pairs = np.arange(max(len(poor), len(good)) * RIVALS)
-    # every text of the larger side meets RIVALS texts that follow one another on the smaller side, and the reverse
-    larger, smaller = pairs // RIVALS, (pairs + pairs // RIVALS)
-    first, second = (larger, smaller) if len(good) >= len(poor) else (smaller, larger)
-    weights = rank_pairs(good[first % len(good)], poor[second % len(poor)])
-    strength = rows @ weights
-    order = np.argsort(strength)
-    share = np.where(label == 0, sizes[0] / len(poor), sizes[1] / len(good))[order].cumsum()
-    at = int(np.searchsorted(share, sizes[0] * (1 + 1e-9)))
-    threshold = strength[order][max(at - 1, 0):at + 1].mean()
-    return QualityModel(weights / spread, float(threshold))
+    weights = rank_pairs(compared(single, sizes), spread) / spread
+    terms = F.zip_with("traits", F.lit(weights.tolist()), lambda t, w: t * w)
+    strengths = found.select("label", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("strength"))
+    n, poor = strengths.agg(F.count("*"), F.count_if(F.col("label") == 0)).first()
+    # halfway between the last strength that counts as poor and the next
+    threshold = exact_quantiles(strengths, ["strength"], [(poor - 0.5) / (n - 1)])["strength"][0]
+    return QualityModel(weights, float(threshold))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
