@@ -89,3 +89,17 @@ def test_only_ensembles_that_still_improve_are_fitted_again(spark, rows, monkeyp
     at_once = B.fit_boosted(*hidden, "ordinal", B.BoostSettings(max_depth=3, learning_rate=0.3, n_estimators=24, patience=3, first_budget=24, min_child_weight=1))
     assert asked[0] == (6, [0, 1, 2]) and len(asked) > 1 and any(len(questions) < 3 for _, questions in asked)
     assert step.best_round == at_once.best_round and np.allclose([x for _, x in step.curve], [x for _, x in at_once.curve])
+
+
+def test_fits_read_rows_without_the_plan_behind_them(rows, monkeypatch):
+    seen, real = [], B.GBTClassifier.fit
+    monkeypatch.setattr(B.GBTClassifier, "fit", lambda self, df: seen.append(df.inputFiles()) or real(self, df))
+    B.fit_boosted(rows[0], None, "ordinal", SETTINGS, round_budget=1)
+    assert rows[0].inputFiles() and seen == [[]] * 3
+
+
+def test_a_loss_that_keeps_falling_needs_few_fits(rows, monkeypatch):
+    budgets, real = [], B._fit
+    monkeypatch.setattr(B, "_fit", lambda *a: budgets.append(a[7]) or real(*a))
+    B.fit_boosted(*rows, "joint", B.BoostSettings(max_depth=3, learning_rate=0.05, n_estimators=12, patience=12, first_budget=4, min_child_weight=1))
+    assert budgets == [4, 12]
