@@ -10,6 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tierforge.operators import boosting as B
+from tierforge.operators import models as MD
 from tierforge.operators.models import CalibratedSVMModel, fit_calibrated_svm, load_model
 from tierforge.session import run_folder
 
@@ -103,3 +104,10 @@ def test_a_loss_that_keeps_falling_needs_few_fits(rows, monkeypatch):
     monkeypatch.setattr(B, "_fit", lambda *a: budgets.append(a[7]) or real(*a))
     B.fit_boosted(*rows, "joint", B.BoostSettings(max_depth=3, learning_rate=0.05, n_estimators=12, patience=12, first_budget=4, min_child_weight=1))
     assert budgets == [4, 12]
+
+
+def test_svm_fits_read_rows_without_the_plan_behind_them(rows, monkeypatch):
+    seen, real = [], MD.LinearSVC.fit
+    monkeypatch.setattr(MD.LinearSVC, "fit", lambda self, df: seen.append(df.inputFiles()) or real(self, df))
+    fit_calibrated_svm(rows[0], max_iter=2)
+    assert seen == [[]] * 12
