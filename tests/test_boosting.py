@@ -111,3 +111,12 @@ def test_svm_fits_read_rows_without_the_plan_behind_them(rows, monkeypatch):
     monkeypatch.setattr(MD.LinearSVC, "fit", lambda self, df: seen.append(df.inputFiles()) or real(self, df))
     fit_calibrated_svm(rows[0], max_iter=2)
     assert seen == [[]] * 12
+
+
+def test_losses_of_all_rounds_need_few_steps(rows, monkeypatch):
+    fitted = B._fit(rows[0], "tiers", 4, "label", None, "weight", SETTINGS, 40, 1, range(4))
+    blocks = list(B._round_losses(rows[1], fitted, "tiers", 4, "label", None))
+    assert len(blocks) == 1 and len(blocks[0][0]) == 40
+    monkeypatch.setattr(B, "BLOCK", 7)
+    again = list(B._round_losses(rows[1], fitted, "tiers", 4, "label", None))
+    assert len(again) == 6 and np.allclose(np.concatenate([b[0] for b in again]), blocks[0][0])
