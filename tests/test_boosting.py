@@ -120,3 +120,8 @@ def test_losses_of_all_rounds_need_few_steps(rows, monkeypatch):
     monkeypatch.setattr(B, "BLOCK", 7)
     again = list(B._round_losses(rows[1], fitted, "tiers", 4, "label", None))
     assert len(again) == 6 and np.allclose(np.concatenate([b[0] for b in again]), blocks[0][0])
+
+
+def test_a_forest_does_not_walk_its_trees_again_for_every_level(rows):
+    forest = MD.fit_model("random_forest", *rows).model.stages[0]
+    assert forest.getCacheNodeIds() and forest.getNumTrees == 100
